@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import tidy_furnishing, tidy_locality
-from ..operators import analysis, cleaning, quality, spatial
+from ..operators import analysis, cleaning, pricing, quality, spatial
 from ..session import scratch_path
 from . import jobs
 from .market import Market
@@ -157,3 +157,127 @@ def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """New listings per scrape page, running total and page price figures."""
     return quality.ingest_summary(Market(spark, data_dir).raw)
+
+
+# ---------------------------------------------------------------- model
+
+
+def _run(spark: SparkSession, data_dir: str):
+    from .modeling import ModelRun
+
+    return ModelRun(Market(spark, data_dir))
+
+
+def leave_one_out_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median rent per sq ft of the other listings in each listing's locality."""
+    from ..operators.features import leave_one_out_median as loo
+
+    m = Market(spark, data_dir)
+    return loo(m.clean.select("url", "locality", "rent_per_sqft"))
+
+
+def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model input rows: log rent, log area and numerics with median fills, furnishing and tier."""
+    return _run(spark, data_dir).feature_table()
+
+
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scores of the six numeric model features over all model rows."""
+    from ..operators.features import standardize
+
+    run = _run(spark, data_dir)
+    cols = list(run.rules.numeric_features)
+    return standardize(run.feature_table(), cols).select("url", *[f"z_{c}" for c in cols])
+
+
+def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator per listing and furnishing or tier level, no level dropped."""
+    from ..operators.features import one_hot_long
+
+    run = _run(spark, data_dir)
+    return one_hot_long(run.feature_table(), "url", run.levels)
+
+
+def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validation fold of every model row from a hash of seed and URL."""
+    return _run(spark, data_dir).frame.select("url", "fold")
+
+
+def fit_ols_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the minimum-norm least-squares fit on all model rows."""
+    return _run(spark, data_dir).coefficients()
+
+
+def cross_val_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold out-of-fold log and rupee predictions."""
+    return _run(spark, data_dir).cross_val_predictions()
+
+
+def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-fold log-space R^2 and rupee MAE of the out-of-fold predictions."""
+    return _run(spark, data_dir).fold_metrics()
+
+
+def pooled_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled out-of-fold R^2, MAE, RMSE, in-sample R^2 and the overfitting gap."""
+    return _run(spark, data_dir).pooled_metrics()
+
+
+def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-listing predictions table; writes it."""
+    out = jobs.write_and_read(_run(spark, data_dir).residuals(), scratch_path(spark, "predictions"))
+    return out
+
+
+def priced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-listing pricing verdicts; writes the priced listings table."""
+    return jobs.write_and_read(_run(spark, data_dir).priced(), scratch_path(spark, "priced_listings"))
+
+
+def price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model coefficients as percent effects; writes the coefficients table."""
+    return jobs.write_and_read(_run(spark, data_dir).drivers(), scratch_path(spark, "coefficients")).orderBy(
+        F.abs(F.col("coef_log")).desc(), F.col("feature").asc()
+    )
+
+
+def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest absolute out-of-fold errors."""
+    return pricing.worst_predictions(_run(spark, data_dir).scored)
+
+
+def top_localities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 dearest localities with at least two listings."""
+    m = Market(spark, data_dir)
+    return analysis.top_localities(analysis.locality_ranking(m.localities))
+
+
+def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten largest model effects, from most negative to most positive."""
+    return pricing.top_drivers(_run(spark, data_dir).drivers())
+
+
+def comparison_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted-against-actual points with the shared axis bound."""
+    return pricing.comparison_series(_run(spark, data_dir).priced())
+
+
+def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, mean rent, furnishing and verdict mix per tier and bedrooms."""
+    return pricing.segment_summary(_run(spark, data_dir).priced())
+
+
+def pricing_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Automatic review or manual pricing route per priced listing."""
+    run = _run(spark, data_dir)
+    return pricing.pricing_triage(run.priced(), run.m.localities, run.m.settings.triage)
+
+
+def model_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline model figures; writes the metrics table."""
+    return jobs.write_and_read(_run(spark, data_dir).kpis(), scratch_path(spark, "model_metrics"))
+
+
+def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persist the all-rows model as a table of fills, means, scales and coefficients."""
+    return jobs.write_and_read(_run(spark, data_dir).model_table(), scratch_path(spark, "model"))

@@ -18,13 +18,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoint directory).  Only where neither is set, as in a local test
     session, a private folder is created and registered.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
     if not root:
         root = tempfile.mkdtemp(prefix="rentwise-checkpoints-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
