@@ -281,3 +281,116 @@ def model_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persist the all-rows model as a table of fills, means, scales and coefficients."""
     return jobs.write_and_read(_run(spark, data_dir).model_table(), scratch_path(spark, "model"))
+
+
+# ---------------------------------------------------------------- pages and partner feed
+
+
+def extract_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing cards of every saved page with their data attributes read."""
+    from ..operators.extract import extract_cards as cards
+
+    return cards(Market(spark, data_dir).table("listing_pages"))
+
+
+def extract_jsonld_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing items of the JSON-LD scripts of every saved page."""
+    from ..operators.extract import extract_jsonld_items as items
+
+    return items(Market(spark, data_dir).table("listing_pages"))
+
+
+def extract_residences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates, floors, area and fallback values of each JSON-LD listing item."""
+    from ..operators import extract
+
+    pages = Market(spark, data_dir).table("listing_pages")
+    return extract.extract_residences(extract.jsonld_items(pages))
+
+
+def merge_listing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card and JSON-LD records merged per page and URL, card values first."""
+    from . import scraping
+
+    m = Market(spark, data_dir)
+    return scraping.merged_listings(m.table("listing_pages"), m.table("cities"))
+
+
+def scrape_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw listings table from saved pages; writes it."""
+    from . import scraping
+
+    m = Market(spark, data_dir)
+    raw = scraping.scrape_raw_listings(m.table("listing_pages"), m.table("cities"))
+    return jobs.write_and_read(raw, scratch_path(spark, "raw_listings"))
+
+
+def normalize_listing_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed price, unit, bedrooms, area, floors and furnishing from partner free text."""
+    from ..operators.partner_text import normalize_listing_text as norm
+
+    return norm(Market(spark, data_dir).table("listing_texts"))
+
+
+def load_typed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partner listings loaded into typed columns."""
+    from ..operators.partner_text import load_typed_listings as load
+
+    return load(Market(spark, data_dir).table("listing_texts"))
+
+
+# ---------------------------------------------------------------- geo
+
+
+def select_transit_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map elements of each city's transit network."""
+    from .geo_jobs import GeoTables
+
+    return GeoTables(Market(spark, data_dir)).selected()
+
+
+def build_metro_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station list per city; writes one station file set per city."""
+    from ..sources import features_io
+    from .geo_jobs import GeoTables
+
+    stations = GeoTables(Market(spark, data_dir)).stations()
+    path = scratch_path(spark, "stations")
+    features_io.write_by_city(stations, path)
+    return spark.read.schema(stations.schema).json(path).select(*stations.columns)
+
+
+def build_metro_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route lines per city with metadata; writes one line-feature file set per city."""
+    from ..sources import features_io
+    from .geo_jobs import GeoTables
+
+    lines = GeoTables(Market(spark, data_dir)).lines()
+    features_io.write_by_city(features_io.line_features(lines), scratch_path(spark, "lines"))
+    return lines
+
+
+def annotate_wards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flood-risk level, colour, label and notes per ward; writes ward features per city."""
+    from ..sources import features_io
+    from .geo_jobs import GeoTables
+
+    wards = GeoTables(Market(spark, data_dir)).wards()
+    features_io.write_by_city(features_io.ward_features(wards), scratch_path(spark, "wards"))
+    return wards
+
+
+def ward_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annotated wards per flood-risk level, in severity order."""
+    from ..operators.geo import ward_risk_summary as summary
+    from .geo_jobs import GeoTables
+
+    m = Market(spark, data_dir)
+    return summary(GeoTables(m).wards(), m.table("risk_levels"))
+
+
+def write_geo_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write stations, lines and wards partitioned by city; feature counts per city and layer."""
+    from .geo_jobs import write_geo_by_city as write
+
+    return write(Market(spark, data_dir), scratch_path(spark, "geo"))
