@@ -394,3 +394,91 @@ def write_geo_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     from .geo_jobs import write_geo_by_city as write
 
     return write(Market(spark, data_dir), scratch_path(spark, "geo"))
+
+
+def score_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fair rent and verdict for every deduplicated listing, scored with the saved model."""
+    from ..operators.scoring import score_listings
+
+    run = _run(spark, data_dir)
+    model_path = scratch_path(spark, "model")
+    stored = jobs.write_and_read(run.model_table(), model_path)
+    m = run.m
+    return score_listings(m.deduped, stored.collect(), m.localities, m.stations, m.settings)
+
+
+# ---------------------------------------------------------------- distribution summaries
+
+
+def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-bin equal-width histogram of cleaned rents."""
+    from ..operators.summaries import histogram
+
+    return histogram(Market(spark, data_dir).clean, "price", 30).orderBy("bin")
+
+
+def log_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """40-bin histograms of cleaned rents and of ln(1 + rent)."""
+    from ..operators.summaries import histogram
+
+    clean = Market(spark, data_dir).clean
+    a = histogram(clean, "price", 40, "price")
+    b = histogram(clean.select(F.log1p(F.col("price").cast("double")).alias("log_price")), "log_price", 40, "log_price")
+    return a.unionByName(b).orderBy("series", "bin")
+
+
+def price_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian density of cleaned rents on 200 points, scaled to 30-bin counts."""
+    from ..operators.summaries import density_curve
+
+    return density_curve(Market(spark, data_dir).clean, "price", 200, 30)
+
+
+def box_stats_by_bedrooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outliers of cleaned rents per bedroom count."""
+    from ..operators.summaries import box_stats
+
+    return box_stats(Market(spark, data_dir).clean, "bhk", "price")
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations of rent, area, bedrooms, floor, distance and locality median rent."""
+    from ..operators.summaries import correlation_matrix as corr
+
+    m = Market(spark, data_dir)
+    df = m.clean.join(m.localities.select("locality", "median_rent"), "locality", "left")
+    return corr(df, ["price", "area_sqft", "bhk", "floor", "metro_km", "median_rent"])
+
+
+# ---------------------------------------------------------------- approximate aggregates
+
+
+def approx_locality_rent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate rent-per-sq-ft percentiles per city and locality over the whole scrape log."""
+    from ..operators.approx import approx_locality_rent_quantiles as q
+
+    return q(Market(spark, data_dir).raw)
+
+
+def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct listing URLs per city and scrape month."""
+    from ..operators.approx import approx_distinct_listings as q
+
+    return q(Market(spark, data_dir).raw)
+
+
+# ---------------------------------------------------------------- history tables
+
+
+def listing_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state per URL after merging every scrape batch into a persistent table."""
+    from ..operators.history import upsert_latest
+
+    return upsert_latest(spark, scratch_path(spark, "listings_current"), Market(spark, data_dir).raw)
+
+
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of unchanged asked price per URL, merged into a persistent history table."""
+    from ..operators.history import merge_price_history
+
+    return merge_price_history(spark, scratch_path(spark, "price_history"), Market(spark, data_dir).raw)
