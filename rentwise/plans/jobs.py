@@ -33,3 +33,27 @@ def run_cleaning(m: Market, out_dir: str) -> dict[str, DataFrame]:
 def run_localities(m: Market, out_dir: str) -> dict[str, DataFrame]:
     """Write the localities table."""
     return {"localities": write_and_read(m.localities, os.path.join(out_dir, "localities"))}
+
+
+def run_model(m: Market, out_dir: str) -> dict[str, DataFrame]:
+    """The modelling job: features, validation, all-rows fit, pricing tables, ranking, KPIs, model."""
+    from ..operators import analysis
+    from .modeling import ModelRun
+
+    run = ModelRun(m)
+    tables = {
+        "features": run.feature_table(),
+        "fold_metrics": run.fold_metrics(),
+        "predictions": run.residuals(),
+        "priced_listings": run.priced(),
+        "coefficients": run.drivers(),
+        "locality_ranking": analysis.locality_ranking(m.localities),
+        "model_metrics": run.kpis(),
+        "model": run.model_table(),
+    }
+    return {name: write_and_read(df, os.path.join(out_dir, name)) for name, df in tables.items()}
+
+
+def summary(spark, written: dict[str, DataFrame], status: dict[str, str] | None = None) -> DataFrame:
+    rows = [(i + 1, name, int(df.count()), (status or {}).get(name, "built")) for i, (name, df) in enumerate(written.items())]
+    return spark.createDataFrame(rows, "stage_no int, table_name string, n_rows bigint, status string")

@@ -23,6 +23,12 @@ class Market:
         self.data_dir = data_dir
         self.settings = settings
 
+    def use(self, **tables: DataFrame) -> "Market":
+        """Replace derived tables (e.g. ``clean``, ``localities``) with stored ones."""
+        for name, df in tables.items():
+            self.__dict__[name] = df
+        return self
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 

@@ -482,3 +482,64 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.history import merge_price_history
 
     return merge_price_history(spark, scratch_path(spark, "price_history"), Market(spark, data_dir).raw)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = scratch_path(spark, name)
+    return f"{root}/checkpoint", f"{root}/out"
+
+
+def stream_listing_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing URL once, at its first sighting, from a checkpointed stream of raw listings."""
+    from ..sources.tables import table_path
+    from ..streaming import jobs as sj
+
+    ck, out = _stream_dirs(spark, "first_seen")
+    return sj.first_seen(spark, table_path(data_dir, "raw_listings"), ck, out)
+
+
+def stream_listing_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Banded raw rows with unit price and station distance, appended as they stream in."""
+    from ..sources.tables import table_path
+    from ..streaming import jobs as sj
+
+    m = Market(spark, data_dir)
+    ck, out = _stream_dirs(spark, "enrichment")
+    return sj.enrich(spark, table_path(data_dir, "raw_listings"), m.stations, ck, out, m.settings)
+
+
+def stream_card_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing cards extracted from pages as they land, through a checkpointed stream."""
+    from ..sources.tables import table_path
+    from ..streaming import jobs as sj
+
+    ck, out = _stream_dirs(spark, "cards")
+    return sj.card_extraction(spark, table_path(data_dir, "listing_pages"), ck, out)
+
+
+def stream_daily_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct URLs and mean rent per city and scrape day from an event-time stream."""
+    from ..sources.tables import table_path
+    from ..streaming import jobs as sj
+
+    ck, out = _stream_dirs(spark, "daily_counts")
+    return sj.daily_city_counts(spark, table_path(data_dir, "raw_listings"), ck, out)
+
+
+# ---------------------------------------------------------------- whole jobs
+
+
+def rent_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the modelling job and list the tables it wrote with their row counts."""
+    m = Market(spark, data_dir)
+    return jobs.summary(spark, jobs.run_model(m, scratch_path(spark, "rent_model")))
+
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every table in order (resumable per stage) and list what was written."""
+    from .refresh import end_to_end_refresh as refresh
+
+    return refresh(Market(spark, data_dir), scratch_path(spark, "refresh"))
