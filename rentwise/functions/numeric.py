@@ -41,3 +41,15 @@ def scaled_long(col: Column, decimals: int) -> Column:
     rounded values agree across engines and partitionings.
     """
     return F.rint(col * F.lit(float(10 ** decimals))).cast("bigint")
+
+
+def exact_mean_half_even(col: Column, decimals: int) -> Column:
+    """Mean of values with ``decimals`` decimals, rounded half to even, computed exactly.
+
+    Values are summed as integer units of 10^-d (exact and order-free), so a
+    mean lying exactly on a rounding tie is rounded the same way on every
+    engine and partitioning.  An aggregate expression; null without values.
+    """
+    units = F.sum(scaled_long(col, decimals))
+    n = F.count(col)
+    return F.when(n > 0, F.rint(units / n) / F.lit(float(10 ** decimals)))

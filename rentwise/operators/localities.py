@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, TierRules
-from ..functions.numeric import round_half_even
+from ..functions.numeric import exact_mean_half_even, round_half_even
 
 LOCALITY_COLUMNS = ["locality", "n_listings", "median_rent", "median_rent_per_sqft", "avg_metro_km", "tier"]
 
@@ -14,6 +14,9 @@ LOCALITY_COLUMNS = ["locality", "n_listings", "median_rent", "median_rent_per_sq
 def locality_profile(listings: DataFrame) -> DataFrame:
     """Per non-null locality: listings, exact median rent and rent per sqft, mean distance.
 
+    Distances carry two decimals, so their mean is taken over exact integer
+    hundredths and rounded half to even without float summation noise.
+
     Exact medians use Spark's ``median`` aggregate, whose buffer keeps one
     counter per distinct value and merges partial buffers from every map task,
     so a very large locality costs memory in proportion to its distinct rents
@@ -26,7 +29,7 @@ def locality_profile(listings: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n_listings"),
             F.median(F.col("price").cast("double")).alias("median_rent"),
             F.median("rent_per_sqft").alias("median_rent_per_sqft"),
-            round_half_even(F.avg("metro_km"), 2).alias("avg_metro_km"),
+            exact_mean_half_even(F.col("metro_km"), 2).alias("avg_metro_km"),
         )
     )
 

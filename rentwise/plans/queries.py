@@ -173,7 +173,9 @@ def leave_one_out_median(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.features import leave_one_out_median as loo
 
     m = Market(spark, data_dir)
-    return loo(m.clean.select("url", "locality", "rent_per_sqft"))
+    return loo(m.clean.select("url", "locality", "rent_per_sqft")).select(
+        "url", "locality", "rent_per_sqft", "median_rps_loo"
+    )
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
