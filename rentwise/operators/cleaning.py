@@ -8,6 +8,8 @@ rows that the unit-price band later removes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,11 +101,19 @@ def clean_listings(
     stations: DataFrame,
     rules: CleaningRules = DEFAULT.cleaning,
     limits: ScaleLimits = DEFAULT.limits,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Run every cleaning step on deduplicated listings and add the station distance."""
+    """Run every cleaning step on deduplicated listings and add the station distance.
+
+    The floor median is a second pass over the banded rows; ``materialize``
+    (for instance a checkpoint) stores them once so that pass does not redo
+    the deduplication shuffle.
+    """
     df = drop_sparse(deduped)
     df = filter_price(df, rules)
     df = filter_area(df, rules)
+    if materialize is not None:
+        df = materialize(df)
     df = infer_bedrooms(df, rules)
     df = impute_floor(df)
     df = normalize_labels(df)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,10 @@ CARRIED = ["url", "seq", "locality", "lat", "lng", "price", "area_sqft", "clean_
 
 
 def model_frame(
-    clean: DataFrame, localities: DataFrame, rules: ModelRules = DEFAULT.model
+    clean: DataFrame,
+    localities: DataFrame,
+    rules: ModelRules = DEFAULT.model,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, dict[str, float]]:
     """Model rows from cleaned listings: target, numeric features with median fills, categories.
 
@@ -57,7 +60,9 @@ def model_frame(
     price or area are dropped; ``log_price`` and ``log_area`` are ln(1 + x).
     Each numeric feature's nulls become the exact median of its non-null
     values (one global aggregate); furnishing and tier nulls become
-    ``unknown``.  Returns the frame and the fill values.
+    ``unknown``.  Returns the frame and the fill values.  ``materialize``
+    (for instance a checkpoint) stores the unfilled rows once, since the
+    fill values are a separate pass over them.
     """
     tiers = localities.select("locality", F.col("tier").alias("clean_tier"))
     base = leave_one_out_median(clean.join(tiers, "locality", "left"))
@@ -75,6 +80,8 @@ def model_frame(
         F.col("furnishing"),
         F.col("clean_tier").alias("tier"),
     )
+    if materialize is not None:
+        raw = materialize(raw)
     numeric = list(rules.numeric_features)
     fills_row = raw.agg(*[F.median(c).alias(c) for c in numeric]).first()
     fills = {c: fills_row[c] for c in numeric}

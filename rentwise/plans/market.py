@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT, Settings
 from ..operators import cleaning, dedupe, localities
+from ..session import materialize
 from ..sources.tables import read_table, usable_stations
 
 
@@ -46,10 +47,14 @@ class Market:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.clean_listings(
-            self.deduped, self.stations, self.settings.cleaning, self.settings.limits
+        """Cleaned listings, checkpointed: nearly every later table reads them."""
+        return materialize(
+            cleaning.clean_listings(
+                self.deduped, self.stations, self.settings.cleaning, self.settings.limits, materialize
+            )
         )
 
     @cached_property
     def localities(self) -> DataFrame:
-        return localities.locality_tiers(self.clean, self.settings.tiers)
+        """The localities table, checkpointed (one row per locality)."""
+        return materialize(localities.locality_tiers(self.clean, self.settings.tiers))

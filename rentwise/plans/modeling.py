@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import analysis, features, model, pricing
-from ..session import checkpoint_root
+from ..session import materialize
 from .market import Market
 
 
@@ -26,11 +26,10 @@ class ModelRun:
 
     @cached_property
     def _frame_and_fills(self):
-        frame, fills = features.model_frame(self.m.clean, self.m.localities, self.rules)
+        frame, fills = features.model_frame(self.m.clean, self.m.localities, self.rules, materialize)
         frame = features.assign_folds(frame, "url", self.rules)
         frame = analysis.flag_solo_localities(frame)
-        checkpoint_root(self.m.spark)
-        return frame.checkpoint(eager=True), fills
+        return materialize(frame), fills
 
     @property
     def frame(self) -> DataFrame:

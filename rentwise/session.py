@@ -45,3 +45,14 @@ def local_session(app: str = "rentwise", cores: str = "*", shuffle_partitions: i
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The data is written to the session's checkpoint folder (shared storage on
+    a cluster), so later stages that read it more than once, or re-run after
+    an executor is lost, do not recompute the plan that produced it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
