@@ -86,18 +86,26 @@ PRICED_COLUMNS = [
 
 
 def priced_listings(scored: DataFrame, localities: DataFrame, rules: ModelRules = DEFAULT.model) -> DataFrame:
-    """Per-listing verdict at +/- the verdict band, with ids, geo and locality medians."""
-    res = residuals(scored).drop("abs_pct_error")
-    extra = scored.select("url", "seq", "furnishing", "floor", "lat", "lng")
+    """Per-listing verdict at +/- the verdict band, with ids, geo and locality medians.
+
+    Everything comes from the scored rows in one projection; only the
+    locality medians are joined (one row per locality), and ids are dense
+    positions in seq order.
+    """
+    pred = round_half_even(F.col("predicted_rent"), 0).cast("bigint")
+    err = F.col("actual_rent") - F.col("_pred_r")
     pct = round_half_even(F.col("error") / F.col("actual_rent") * 100, 1)
     meds = localities.select("locality", "median_rent", "median_rent_per_sqft")
-    joined = res.join(extra, "url").join(meds, "locality", "left")
-    joined = dense_index(joined, [F.col("seq").asc()], "listing_id")
+    base = scored.select(
+        "url", "seq", "locality", "tier", F.col("clean_bhk").alias("bhk"), "area_sqft", "furnishing", "floor",
+        round_half_even(F.col("clean_metro_km"), 2).alias("metro_km"), "lat", "lng",
+        F.col("actual_rent").cast("bigint"), "predicted_rent", F.col("solo_locality").cast("int"),
+    ).withColumn("_pred_r", pred).withColumn("error", err.cast("bigint"))
+    joined = dense_index(base.join(meds, "locality", "left"), [F.col("seq").asc()], "listing_id")
     return joined.select(
         F.col("listing_id").cast("bigint"),
-        "url", "locality", "tier", "bhk", "area_sqft", "furnishing", "floor",
-        round_half_even(F.col("metro_km"), 2).alias("metro_km"),
-        "lat", "lng", "actual_rent", "predicted_rent", "error",
+        "url", "locality", "tier", "bhk", "area_sqft", "furnishing", "floor", "metro_km", "lat", "lng",
+        "actual_rent", F.col("_pred_r").alias("predicted_rent"), "error",
         pct.alias("pct_error"),
         F.abs(pct).alias("abs_pct_error"),
         "solo_locality",

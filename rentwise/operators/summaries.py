@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .ordering import value_at_positions, with_positions
 
 
 def histogram(df: DataFrame, col: str, bins: int, series: str | None = None) -> DataFrame:
@@ -87,43 +86,33 @@ def density_curve(df: DataFrame, col: str, points: int = 200, hist_bins: int = 3
 def box_stats(df: DataFrame, by: str, col: str) -> DataFrame:
     """Quartiles (linear interpolation), 1.5 IQR whiskers and outlier counts per group.
 
-    Quantiles come from order statistics: positions of a range partitioning of
-    (group, value), so no group is gathered into one task.
+    Quartiles come from Spark's exact ``percentile`` aggregate, whose buffer
+    holds one counter per distinct value and merges on the map side; the
+    whiskers and outliers are a second pass joined to the per-group figures.
     """
     vals = df.select(by, F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    pos = with_positions(vals, [F.col("v")], [by], "_p", "_n")
-    n = F.col("_n")
-    wanted = {}
-    for name, q in (("q1", 0.25), ("med", 0.5), ("q3", 0.75)):
-        h = (n - 1) * q + 1
-        wanted[f"{name}_lo"] = F.floor(h)
-        wanted[f"{name}_hi"] = F.ceil(h)
-    picks = value_at_positions(pos, "v", wanted, [by], "_p")
-    sizes = pos.groupBy(by).agg(F.first("_n").alias("_n"))
-    qs = picks.join(sizes, by)
-    cols = []
-    for name, q in (("q1", 0.25), ("med", 0.5), ("q3", 0.75)):
-        h = (F.col("_n") - 1) * q + 1
-        frac = h - F.floor(h)
-        lo, hi = F.col(f"{name}_lo"), F.col(f"{name}_hi")
-        cols.append((lo + (hi - lo) * frac).alias(name))
-    qs = qs.select(by, F.col("_n").alias("n"), *cols).withColumn("iqr", F.col("q3") - F.col("q1"))
+    qs = vals.groupBy(by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+    ).select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    qs = qs.withColumn("iqr", F.col("q3") - F.col("q1"))
     j = vals.join(qs, by)
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     whisk = j.groupBy(by).agg(
         F.min(F.when(F.col("v") >= lo_fence, F.col("v"))).alias("whisker_lo"),
         F.max(F.when(F.col("v") <= hi_fence, F.col("v"))).alias("whisker_hi"),
+        F.count(F.lit(1)).alias("_n"),
     )
-    outl = j.join(whisk, by).groupBy(by).agg(
-        F.count_if((F.col("v") < F.col("whisker_lo")) | (F.col("v") > F.col("whisker_hi"))).alias("n_outliers")
+    inside = j.join(whisk, by).groupBy(by).agg(
+        F.count_if((F.col("v") >= F.col("whisker_lo")) & (F.col("v") <= F.col("whisker_hi"))).alias("_in")
     )
     return (
         qs.join(whisk, by)
-        .join(outl, by)
+        .join(inside, by)
         .select(
-            by, F.col("n").cast("bigint"), "q1", F.col("med").alias("median"), "q3", "whisker_lo", "whisker_hi",
-            F.col("n_outliers").cast("bigint"),
+            by, F.col("n").cast("bigint"), "q1", "median", "q3", "whisker_lo", "whisker_hi",
+            (F.col("n") - F.col("_in")).cast("bigint").alias("n_outliers"),
         )
         .orderBy(by)
     )
