@@ -45,6 +45,16 @@ class Market:
     def deduped(self) -> DataFrame:
         return dedupe.dedupe_listings(self.raw)
 
+    def deduped_columns(self, *cols: str) -> DataFrame:
+        """Deduplicated listings carrying only ``cols`` (plus the keys that decide the winner).
+
+        The winner's row travels through the shuffle as one struct, which
+        Catalyst cannot prune, so queries that need a few columns project
+        first and the scan and the shuffle carry only those.
+        """
+        keep = ["url", "scrape_page", "seq"] + [c for c in cols if c not in ("url", "scrape_page", "seq")]
+        return dedupe.dedupe_listings(self.raw.select(*keep))
+
     @cached_property
     def clean(self) -> DataFrame:
         """Cleaned listings, checkpointed: nearly every later table reads them."""

@@ -28,20 +28,20 @@ def dedupe_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense listing ids 1..n in scrape (seq) order over deduplicated listings."""
     m = Market(spark, data_dir)
-    return quality.assign_listing_ids(m.deduped.select("url", "seq")).select("listing_id", "url", "seq")
+    return quality.assign_listing_ids(m.deduped_columns().select("url", "seq")).select("listing_id", "url", "seq")
 
 
 def nearest_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance in km from every deduplicated listing to its nearest usable station."""
     m = Market(spark, data_dir)
-    pts = m.deduped.select("url", "lat", "lng")
+    pts = m.deduped_columns("lat", "lng").select("url", "lat", "lng")
     return spatial.nearest_station_km(pts, m.stations, limits=m.settings.limits)
 
 
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tidy furnishing (strip, lower case) and locality (strip, title-case letter runs)."""
     m = Market(spark, data_dir)
-    return m.deduped.select(
+    return m.deduped_columns("furnishing", "locality").select(
         "url", tidy_furnishing(F.col("furnishing")).alias("furnishing"), tidy_locality(F.col("locality")).alias("locality")
     )
 
@@ -49,7 +49,9 @@ def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_bedrooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing bedroom counts from area (450 sq ft each, clipped to 1..6) and flag them."""
     m = Market(spark, data_dir)
-    df = cleaning.infer_bedrooms(m.deduped.select("url", "area_sqft", "bhk"), m.settings.cleaning, "bhk_inferred")
+    df = cleaning.infer_bedrooms(
+        m.deduped_columns("area_sqft", "bhk").select("url", "area_sqft", "bhk"), m.settings.cleaning, "bhk_inferred"
+    )
     return df.select("url", "area_sqft", "bhk", "bhk_inferred")
 
 
@@ -57,7 +59,8 @@ def impute_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag missing floors and fill them with the exact median of rows inside the price and area bands."""
     m = Market(spark, data_dir)
     rules = m.settings.cleaning
-    banded = cleaning.filter_area(cleaning.filter_price(m.deduped, rules), rules).select("url", "floor")
+    rows = m.deduped_columns("price", "area_sqft", "floor")
+    banded = cleaning.filter_area(cleaning.filter_price(rows, rules), rules).select("url", "floor")
     return cleaning.impute_floor(banded).select("url", "floor", "floor_missing")
 
 
@@ -66,7 +69,7 @@ def unit_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Market(spark, data_dir)
     rules = m.settings.cleaning
     rps = cleaning.unit_price(F.col("price"), F.col("area_sqft"), rules.unit_price_decimals)
-    return m.deduped.select("url", rps.alias("rent_per_sqft")).withColumn(
+    return m.deduped_columns("price", "area_sqft").select("url", rps.alias("rent_per_sqft")).withColumn(
         "in_band", cleaning.in_band(F.col("rent_per_sqft"), rules.unit_price_min, rules.unit_price_max)
     )
 
@@ -81,7 +84,7 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in, out, out of band and imputed per cleaning step, with ranges and the floor fill."""
     m = Market(spark, data_dir)
-    return cleaning.cleaning_audit(m.deduped, m.settings.cleaning)
+    return cleaning.cleaning_audit(m.deduped_columns("price", "area_sqft", "bhk", "floor"), m.settings.cleaning)
 
 
 def flag_solo_localities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +154,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value counts of raw furnishing and locality labels before tidying."""
-    return quality.category_profile(Market(spark, data_dir).deduped)
+    return quality.category_profile(Market(spark, data_dir).deduped_columns("furnishing", "locality"))
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
