@@ -37,5 +37,6 @@ def write_by_city(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").partitionBy("city_slug").json(path)
 
 
-def read_layer(spark: SparkSession, root: str, layer: str) -> DataFrame:
-    return spark.read.json(os.path.join(root, layer))
+def read_layer(spark: SparkSession, root: str, layer: str, schema) -> DataFrame:
+    """Read a written layer back with the schema it was written with (empty layers included)."""
+    return spark.read.schema(schema).json(os.path.join(root, layer))
