@@ -7,6 +7,12 @@ range-partitions on (group, order) so even a hot group is split over many
 tasks, numbers rows inside each range partition, and adds the row counts of
 the earlier partitions of the same group.  Only a small table of per-partition
 counts is shared between tasks.
+
+The numbered rows are materialised (a reliable checkpoint) before the counts
+are taken: the counts and the rows must describe the very same partitions,
+and two separate evaluations of a range shuffle may be sampled or coalesced
+differently.  A retried task then reads the stored partition, so positions
+also survive lost executors.
 """
 
 from __future__ import annotations
@@ -17,6 +23,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 _LOCAL_MASK = (1 << 33) - 1
 
 
@@ -42,7 +50,7 @@ def with_positions(
     ranged = (
         df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     )
-    ranged = (
+    ranged = materialize(
         ranged.sortWithinPartitions(*keys)
         .withColumn("_rw_part", F.spark_partition_id())
         .withColumn("_rw_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK)))
@@ -83,7 +91,7 @@ def running_total(
     and added to the running sums inside each partition.
     """
     keys = [_as_col(c) for c in order_by]
-    ranged = df.repartitionByRange(*keys).withColumn("_rt_part", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(*keys).withColumn("_rt_part", F.spark_partition_id()))
     within = Window.partitionBy("_rt_part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
     ranged = ranged.withColumn("_rt_local", F.sum(value_col).over(within))
     totals = ranged.groupBy(F.col("_rt_part").alias("_rt_part_c")).agg(F.sum(value_col).alias("_rt_tot"))
