@@ -6,8 +6,7 @@ Three rounding conventions meet in this domain and they disagree on ties:
   scales back (the dataframe-library convention used for unit prices, distances,
   percent errors and model figures);
 * ``round_half_away`` rounds half away from zero on the decimal value (the SQL
-  ``ROUND`` used by the market reports);
-* ``trunc_to_long`` truncates toward zero.
+  ``ROUND`` used by the market reports).
 """
 
 from __future__ import annotations
@@ -27,13 +26,6 @@ def round_half_away(col: Column, decimals: int = 0) -> Column:
     return F.round(col, decimals)
 
 
-def trunc_to_long(col: Column) -> Column:
-    """Truncate a double toward zero; null where it is NaN, infinite or out of range."""
-    return F.when(F.isnan(col) | (F.abs(col) > F.lit(9.2e18)), F.lit(None).cast("bigint")).otherwise(
-        col.cast("bigint")
-    )
-
-
 def scaled_long(col: Column, decimals: int) -> Column:
     """A value with known decimals as an exact integer count of 10^-d units.
 
