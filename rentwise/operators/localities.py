@@ -11,7 +11,7 @@ from ..functions.numeric import exact_mean_half_even, round_half_even
 LOCALITY_COLUMNS = ["locality", "n_listings", "median_rent", "median_rent_per_sqft", "avg_metro_km", "tier"]
 
 
-def locality_profile(listings: DataFrame) -> DataFrame:
+def locality_profile(listings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per non-null locality: listings, exact median rent and rent per sqft, mean distance.
 
     Distances carry two decimals, so their mean is taken over exact integer
@@ -24,7 +24,7 @@ def locality_profile(listings: DataFrame) -> DataFrame:
     """
     return (
         listings.filter(F.col("locality").isNotNull())
-        .groupBy("locality")
+        .groupBy(*by, "locality")
         .agg(
             F.count(F.lit(1)).alias("n_listings"),
             F.median(F.col("price").cast("double")).alias("median_rent"),
@@ -42,18 +42,19 @@ def tier_of(value: Column, t1: Column, t2: Column, rules: TierRules = DEFAULT.ti
     return F.when(value.isNull(), F.lit(None).cast("string")).when(v <= e1, budget).when(v <= e2, mid).otherwise(premium)
 
 
-def assign_tiers(localities: DataFrame, rules: TierRules = DEFAULT.tiers) -> DataFrame:
+def assign_tiers(localities: DataFrame, rules: TierRules = DEFAULT.tiers, by: tuple[str, ...] = ()) -> DataFrame:
     """Cut locality medians at their interpolated terciles into budget, mid and premium.
 
     Equal medians share a tier.  The two edges come from one exact global
     percentile aggregate over the (already aggregated) locality table and are
     joined back as a one-row broadcast.
     """
-    edges = localities.agg(
+    edges = localities.groupBy(*by).agg(
         F.percentile(F.col("median_rent_per_sqft"), F.array(F.lit(1 / 3), F.lit(2 / 3))).alias("_edges")
     )
+    joined = localities.join(edges, list(by)) if by else localities.crossJoin(F.broadcast(edges))
     return (
-        localities.crossJoin(F.broadcast(edges))
+        joined
         .withColumn(
             "tier", tier_of(F.col("median_rent_per_sqft"), F.col("_edges")[0], F.col("_edges")[1], rules)
         )
@@ -64,3 +65,8 @@ def assign_tiers(localities: DataFrame, rules: TierRules = DEFAULT.tiers) -> Dat
 def locality_tiers(listings: DataFrame, rules: TierRules = DEFAULT.tiers) -> DataFrame:
     """The localities table: profile plus tier."""
     return assign_tiers(locality_profile(listings), rules).select(*LOCALITY_COLUMNS)
+
+
+def locality_tiers_by_city(listings: DataFrame, rules: TierRules = DEFAULT.tiers) -> DataFrame:
+    """The localities table per city: each market's localities cut at that market's own terciles."""
+    return assign_tiers(locality_profile(listings, ("city",)), rules, ("city",)).select("city", *LOCALITY_COLUMNS)

@@ -88,3 +88,26 @@ def ingest_summary(raw: DataFrame) -> DataFrame:
 def assign_listing_ids(df: DataFrame, order_col: str = "seq", id_col: str = "listing_id") -> DataFrame:
     """Dense ids 1..n in ``order_col`` order (which must be unique)."""
     return dense_index(df, [F.col(order_col).asc()], id_col).withColumn(id_col, F.col(id_col).cast("bigint"))
+
+
+def duplicate_url_variants(listings: DataFrame) -> DataFrame:
+    """Flats listed under several URLs that differ only by their query string.
+
+    The base URL is the text before the first ``?``.  One row per base URL
+    seen under more than one exact URL: how many variants, how many rows and
+    the first and last scrape time, aggregated map-side per (base, URL) first.
+    """
+    base = F.substring_index(F.col("url"), "?", 1)
+    per_url = listings.groupBy(base.alias("base_url"), "url").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("scraped_at").alias("_first"), F.max("scraped_at").alias("_last")
+    )
+    return (
+        per_url.groupBy("base_url")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_variants"),
+            F.sum("_n").cast("bigint").alias("n_rows"),
+            F.min("_first").alias("first_seen"),
+            F.max("_last").alias("last_seen"),
+        )
+        .filter(F.col("n_variants") > 1)
+    )

@@ -109,6 +109,19 @@ def locality_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return out["localities"]
 
 
+def locality_tiers_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Localities per city with tiers cut at each city's own terciles."""
+    from ..operators.localities import locality_tiers_by_city as by_city
+
+    return by_city(Market(spark, data_dir).clean)
+
+
+def duplicate_url_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base URLs (before the query string) seen under more than one exact URL in the scrape log."""
+    m = Market(spark, data_dir)
+    return quality.duplicate_url_variants(m.raw.select("url", "scraped_at"))
+
+
 def rent_by_tier_and_bedrooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average rent and rent per sq ft per locality tier and bedroom count."""
     m = Market(spark, data_dir)
