@@ -222,8 +222,10 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_ols_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients of the minimum-norm least-squares fit on all model rows."""
-    return _run(spark, data_dir).coefficients()
+    """Coefficients of the minimum-norm least-squares fit on all model rows; keeps the model table."""
+    run = _run(spark, data_dir)
+    jobs.write_and_read(run.model_table(), scratch_path(spark, "model"))
+    return run.coefficients()
 
 
 def cross_val_predict(spark: SparkSession, data_dir: str) -> DataFrame:
