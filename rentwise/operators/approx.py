@@ -20,8 +20,12 @@ def approx_locality_rent_quantiles(raw: DataFrame, accuracy: int = 10_000) -> Da
     error about n / accuracy) that combines on the map side, so a locality
     with a third of all rows costs no more memory than a small one.
     """
-    rows = distinct_deliveries(raw).filter(
-        (F.col("price") > 0) & (F.col("area_sqft") > 0) & F.col("price").isNotNull() & F.col("area_sqft").isNotNull()
+    # Copies of a delivery are identical, so filtering before dropping them is the same and
+    # lets the filter reach the scan.
+    rows = distinct_deliveries(
+        raw.select("seq", "city", "locality", "price", "area_sqft").filter(
+            (F.col("price") > 0) & (F.col("area_sqft") > 0) & F.col("price").isNotNull() & F.col("area_sqft").isNotNull()
+        )
     )
     v = F.col("price").cast("double") / F.col("area_sqft")
     return rows.groupBy("city", "locality").agg(
