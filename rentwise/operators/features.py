@@ -52,6 +52,7 @@ def model_frame(
     localities: DataFrame,
     rules: ModelRules = DEFAULT.model,
     materialize: Callable[[DataFrame], DataFrame] | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, dict[str, float]]:
     """Model rows from cleaned listings: target, numeric features with median fills, categories.
 
@@ -60,9 +61,10 @@ def model_frame(
     price or area are dropped; ``log_price`` and ``log_area`` are ln(1 + x).
     Each numeric feature's nulls become the exact median of its non-null
     values (one global aggregate); furnishing and tier nulls become
-    ``unknown``.  Returns the frame and the fill values.  ``materialize``
-    (for instance a checkpoint) stores the unfilled rows once, since the
-    fill values are a separate pass over them.
+    ``unknown``.  Returns the frame and the fill values.  ``prepare`` may add
+    row-level columns (folds, flags) first; ``materialize`` (for instance a
+    checkpoint) then stores the unfilled rows once, since the fill values are
+    a separate pass over them and the fills themselves are a cheap projection.
     """
     tiers = localities.select("locality", F.col("tier").alias("clean_tier"))
     base = leave_one_out_median(clean.join(tiers, "locality", "left"))
@@ -80,13 +82,18 @@ def model_frame(
         F.col("furnishing"),
         F.col("clean_tier").alias("tier"),
     )
+    if prepare is not None:
+        raw = prepare(raw)
     if materialize is not None:
         raw = materialize(raw)
     numeric = list(rules.numeric_features)
     fills_row = raw.agg(*[F.median(c).alias(c) for c in numeric]).first()
     fills = {c: fills_row[c] for c in numeric}
+    extra = [c for c in raw.columns if c not in CARRIED and c not in numeric and c != "log_price"
+             and c not in rules.categorical_features]
     filled = raw.select(
         *CARRIED,
+        *extra,
         "log_price",
         *[F.coalesce(F.col(c), F.lit(fills[c]).cast("double")).alias(c) for c in numeric],
         *[F.coalesce(F.col(c), F.lit(rules.unknown_level)).alias(c) for c in rules.categorical_features],

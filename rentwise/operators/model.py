@@ -5,9 +5,10 @@ indicator of every category level, with an intercept.  Keeping all levels
 makes the design rank-deficient; the fit is the minimum-norm least-squares
 solution, so each block of indicator coefficients sums to zero.
 
-Spark computes, in one aggregation pass grouped by fold, the row count, the
-sums and the cross-product sums of [numerics, indicators, target] (numerics
-and target shifted by their global mean for accuracy).  A training set's
+Spark computes, in one pass grouped by fold, the row count, the sums and the
+cross-product sums of [numerics, indicators, target] (numerics and target
+shifted by their global mean for accuracy); each partition forms its partial
+cross products with NumPy and Spark adds the partials.  A training set's
 moments are the totals minus its fold's, from which its means, population
 deviations and centred Gram matrix follow; the small system is solved on the
 driver with a pseudo-inverse.  Only k x p x p numbers leave the executors, and
@@ -21,6 +22,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,31 +86,60 @@ def moment_sums(
     target: str,
     by: str | None = None,
 ) -> tuple[dict, list[str], dict[str, float]]:
-    """Row counts, sums and cross-product sums per ``by`` value (one aggregation pass).
-
+    """Row counts, sums and cross-product sums per ``by`` value.
+
+    A first aggregate finds the global means used as the shift.  Then each
+    partition builds its rows' design matrix in NumPy and emits, once per
+    group value, the count, the column sums and the upper triangle of the
+    cross-product matrix; Spark adds those partials per (group, entry).  A
+    single SQL aggregate with hundreds of sum columns would exceed the code
+    generator's field limit and run interpreted.
     Returns ({group: Moments}, column names, global shift per shifted column).
     """
     shift_cols = list(numeric) + [target]
     g_row = frame.agg(*[F.avg(c).alias(c) for c in shift_cols]).first()
     shift = {c: float(g_row[c] or 0.0) for c in shift_cols}
     names = list(numeric) + [indicator_name(c, v) for c, v in levels] + [target]
-    exprs = [F.col(c) - F.lit(shift[c]) for c in numeric]
-    exprs += [F.coalesce((F.col(c) == F.lit(v)).cast("double"), F.lit(0.0)) for c, v in levels]
-    exprs.append(F.col(target) - F.lit(shift[target]))
-    cols = [F.lit(0).alias("_grp")] if by is None else [F.col(by).alias("_grp")]
-    u = frame.select(*cols, *[e.alias(f"_u{i}") for i, e in enumerate(exprs)])
-    p = len(exprs)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.sum(f"_u{i}").alias(f"_s{i}") for i in range(p)]
-    aggs += [F.sum(F.col(f"_u{i}") * F.col(f"_u{j}")).alias(f"_m{i}_{j}") for i in range(p) for j in range(i, p)]
+    p = len(names)
+    iu = np.triu_indices(p)
+    cat_cols = sorted({c for c, _ in levels})
+    cols = ([F.lit(0).alias("_grp")] if by is None else [F.col(by).cast("long").alias("_grp")]) + [
+        F.col(c).cast("double").alias(c) for c in list(numeric) + [target]
+    ] + [F.col(c).cast("string").alias(c) for c in cat_cols]
+    numeric_l = list(numeric)
+    levels_l = list(levels)
+
+    def partials(batches):
+        acc: dict[int, list] = {}
+        for pdf in batches:
+            num = pdf[numeric_l].to_numpy(dtype=float) - np.array([shift[c] for c in numeric_l])
+            ind = np.column_stack([(pdf[c] == v).to_numpy(dtype=float) for c, v in levels_l]) if levels_l else (
+                np.zeros((len(pdf), 0)))
+            y = (pdf[target].to_numpy(dtype=float) - shift[target]).reshape(-1, 1)
+            u = np.hstack([num, ind, y])
+            grp = pdf["_grp"].to_numpy()
+            for gv in np.unique(grp):
+                ug = u[grp == gv]
+                a = acc.setdefault(int(gv), [0.0, np.zeros(p), np.zeros((p, p))])
+                a[0] += ug.shape[0]
+                a[1] += ug.sum(axis=0)
+                a[2] += ug.T @ ug
+        for gv, (n, s1, m2) in acc.items():
+            vals = np.concatenate([[n], s1, m2[iu]])
+            yield pd.DataFrame({"_grp": gv, "_idx": np.arange(vals.shape[0]), "_v": vals})
+
+    part = frame.select(*cols).mapInPandas(partials, "_grp long, _idx int, _v double")
+    totals = part.groupBy("_grp", "_idx").agg(F.sum("_v").alias("_v")).collect()
+    by_grp: dict[int, np.ndarray] = {}
+    width = 1 + p + len(iu[0])
+    for r in totals:
+        by_grp.setdefault(r["_grp"], np.zeros(width))[r["_idx"]] = r["_v"]
     out = {}
-    for row in u.groupBy("_grp").agg(*aggs).collect():
-        s = np.array([row[f"_s{i}"] for i in range(p)], dtype=float)
+    for gv, vals in by_grp.items():
         m = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                m[i, j] = m[j, i] = row[f"_m{i}_{j}"]
-        out[row["_grp"]] = Moments(names, float(row["_n"]), s, m)
+        m[iu] = vals[1 + p:]
+        m = m + m.T - np.diag(np.diag(m))
+        out[gv] = Moments(names, float(vals[0]), vals[1:1 + p].copy(), m)
     return out, names, shift
 
 

@@ -15,9 +15,10 @@ from .market import Market
 class ModelRun:
     """One modelling run over a market's cleaned listings.
 
-    The model frame feeds level discovery, two moment passes and every
-    output, so it is checkpointed once (written to the session's checkpoint
-    folder), which also cuts its lineage back to the raw scan.
+    The model rows feed the fill values, level discovery, two moment passes
+    and every output, so they are checkpointed once (written to the
+    session's checkpoint folder), which also cuts their lineage back to the
+    raw scan; the median fills are a projection over the stored rows.
     """
 
     def __init__(self, market: Market):
@@ -26,10 +27,10 @@ class ModelRun:
 
     @cached_property
     def _frame_and_fills(self):
-        frame, fills = features.model_frame(self.m.clean, self.m.localities, self.rules, materialize)
-        frame = features.assign_folds(frame, "url", self.rules)
-        frame = analysis.flag_solo_localities(frame)
-        return materialize(frame), fills
+        def prepare(rows):
+            return analysis.flag_solo_localities(features.assign_folds(rows, "url", self.rules))
+
+        return features.model_frame(self.m.clean, self.m.localities, self.rules, materialize, prepare)
 
     @property
     def frame(self) -> DataFrame:
