@@ -82,6 +82,7 @@ class ScaleLimits:
 
     max_broadcast_stations: int = 50_000
     max_broadcast_lookup_rows: int = 100_000
+    max_broadcast_keyed_rows: int = 1_000_000
     station_chunk_rows: int = 5_000
 
 

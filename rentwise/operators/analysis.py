@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, TierRules
 from ..functions.numeric import round_half_away, scaled_long
+from ..sources.lookups import broadcast_if_small
 from .ordering import dense_index
 
 
@@ -120,7 +121,7 @@ def flag_solo_localities(listings: DataFrame, out_col: str = "solo_locality") ->
     Counts per locality are aggregated map-side and joined back; the count
     table has one row per locality.
     """
-    counts = (
+    counts = broadcast_if_small(
         listings.filter(F.col("locality").isNotNull())
         .groupBy("locality")
         .agg(F.count(F.lit(1)).alias("_loc_n"))

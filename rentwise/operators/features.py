@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ModelRules
 from ..functions.hashing import hash_fold
+from ..sources.lookups import broadcast_if_small
 from .ordering import value_at_positions, with_positions
 
 
@@ -28,7 +29,9 @@ def leave_one_out_median(
     valid = df.filter(F.col(key).isNotNull() & F.col(value).isNotNull())
     pos = with_positions(valid, [F.col(value)], [key], "_loo_r", "_loo_n")
     a = F.floor(F.col("_loo_n") / 2)
-    stats = value_at_positions(pos, value, {"_va": a, "_va1": a + 1, "_va2": a + 2}, [key], "_loo_r")
+    stats = broadcast_if_small(
+        value_at_positions(pos, value, {"_va": a, "_va1": a + 1, "_va2": a + 2}, [key], "_loo_r")
+    )
     r, n = F.col("_loo_r"), F.col("_loo_n")
     a = F.floor(n / 2)
     b = F.floor((n + 1) / 2)
@@ -66,7 +69,7 @@ def model_frame(
     checkpoint) then stores the unfilled rows once, since the fill values are
     a separate pass over them and the fills themselves are a cheap projection.
     """
-    tiers = localities.select("locality", F.col("tier").alias("clean_tier"))
+    tiers = broadcast_if_small(localities.select("locality", F.col("tier").alias("clean_tier")))
     base = leave_one_out_median(clean.join(tiers, "locality", "left"))
     base = base.filter(F.col("price").isNotNull() & F.col("area_sqft").isNotNull())
     raw = base.select(

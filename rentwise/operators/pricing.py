@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, VERDICT_ABOVE, VERDICT_BELOW, VERDICT_IN_LINE, ModelRules, TriageRules
 from ..functions.numeric import round_half_even
+from ..sources.lookups import broadcast_if_small
 from .ordering import dense_index
 
 
@@ -95,7 +96,7 @@ def priced_listings(scored: DataFrame, localities: DataFrame, rules: ModelRules
     pred = round_half_even(F.col("predicted_rent"), 0).cast("bigint")
     err = F.col("actual_rent") - F.col("_pred_r")
     pct = round_half_even(F.col("error") / F.col("actual_rent") * 100, 1)
-    meds = localities.select("locality", "median_rent", "median_rent_per_sqft")
+    meds = broadcast_if_small(localities.select("locality", "median_rent", "median_rent_per_sqft"))
     base = scored.select(
         "url", "seq", "locality", "tier", F.col("clean_bhk").alias("bhk"), "area_sqft", "furnishing", "floor",
         round_half_even(F.col("clean_metro_km"), 2).alias("metro_km"), "lat", "lng",
@@ -174,7 +175,7 @@ def segment_summary(priced: DataFrame) -> DataFrame:
 
 def pricing_triage(priced: DataFrame, localities: DataFrame, rules: TriageRules = DEFAULT.triage) -> DataFrame:
     """Route listings: manual pricing for large flats, solo or thin localities; else review or auto."""
-    counts = localities.select("locality", "n_listings")
+    counts = broadcast_if_small(localities.select("locality", "n_listings"))
     df = priced.join(counts, "locality", "left").withColumn(
         "n_listings", F.coalesce(F.col("n_listings"), F.lit(0)).cast("bigint")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, Settings
 from ..functions.numeric import round_half_even
 from ..functions.text import tidy_furnishing, tidy_locality
+from ..sources.lookups import broadcast_if_small
 from .model import fit_from_model_table
 from .pricing import verdict
 from .spatial import nearest_station_km
@@ -31,9 +32,9 @@ def score_listings(
     """
     rules = settings.model
     fit, fills = fit_from_model_table(model_rows, rules.numeric_features, rules.categorical_features)
-    tiers = localities.select(
+    tiers = broadcast_if_small(localities.select(
         "locality", F.col("tier").alias("_tier"), F.col("median_rent_per_sqft").alias("_loc_rps")
-    )
+    ))
     df = listings.select(
         "url", "price", "area_sqft", "bhk", "floor", "lat", "lng",
         tidy_furnishing(F.col("furnishing")).alias("furnishing"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.text import tidy_furnishing, tidy_locality
 from ..operators import analysis, cleaning, pricing, quality, spatial
 from ..session import scratch_path
+from ..sources.lookups import broadcast_if_small
 from . import jobs
 from .market import Market
 
@@ -466,7 +467,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.summaries import correlation_matrix as corr
 
     m = Market(spark, data_dir)
-    df = m.clean.join(m.localities.select("locality", "median_rent"), "locality", "left")
+    df = m.clean.join(broadcast_if_small(m.localities.select("locality", "median_rent")), "locality", "left")
     return corr(df, ["price", "area_sqft", "bhk", "floor", "metro_km", "median_rent"])
 
 

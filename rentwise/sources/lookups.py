@@ -19,3 +19,16 @@ def small_lookup(df: DataFrame, max_rows: int = DEFAULT.limits.max_broadcast_loo
     if n > max_rows:
         raise ValueError(f"lookup has more than {max_rows} rows; join it without broadcasting")
     return F.broadcast(df)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT.limits.max_broadcast_keyed_rows) -> DataFrame:
+    """Mark a per-key table (one row per locality, say) for broadcast when its row count is bounded.
+
+    Attaching per-locality values to listings with a shuffle join hashes
+    every listing by locality, so one very large locality would land in a
+    single task; broadcasting the small side keeps the listings where they
+    are.  Above the bound the table is joined normally and Spark's adaptive
+    skew-join splitting handles hot keys.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
