@@ -1,4 +1,4 @@
-"""Reference SQL of the named queries, for testing them against another engine.
+"""SQL statements of the named queries, for testing them against another engine.
 
 Each ``sql/<query>.sql`` file is the final SELECT of one query in DuckDB's
 dialect; ``sql/_base.sql`` holds the shared common table expressions
@@ -26,7 +26,7 @@ def names() -> list[str]:
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and not p.name.startswith("_"))
 
 
-def reference_sql(name: str) -> str | None:
+def query_sql(name: str) -> str | None:
     """The complete SQL statement of query ``name``, or None if it has none."""
     final = _read(name)
     if final is None:

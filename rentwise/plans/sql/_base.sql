@@ -1,4 +1,4 @@
--- Shared building blocks of the reference SQL (DuckDB dialect), one CTE list.
+-- Shared building blocks of the queries' SQL statements (DuckDB dialect), one CTE list.
 -- Each query file holds the final SELECT that runs over these CTEs.
 deduped AS (
   SELECT * EXCLUDE (_rn) FROM (
