@@ -65,3 +65,33 @@ def test_drivers_and_worst_predictions(run):
     got = pricing.worst_predictions(run.scored).toPandas()
     assert list(got["url"]) == list(want["url"])
     assert pd.Series(got["abs_error"]).is_monotonic_decreasing
+
+
+def test_fold_and_pooled_metrics_match_pandas(run):
+    s = run.scored.select("fold", "log_price", "pred_log", "fit_log", "actual_rent", "predicted_rent").toPandas()
+    folds = run.fold_metrics().toPandas().set_index("fold")
+    for f, g in s.groupby("fold"):
+        sse = ((g["log_price"] - g["pred_log"]) ** 2).sum()
+        sst = ((g["log_price"] - g["log_price"].mean()) ** 2).sum()
+        assert folds.loc[f, "n"] == len(g)
+        assert math.isclose(folds.loc[f, "r2_log"], 1 - sse / sst, rel_tol=1e-9)
+        assert math.isclose(folds.loc[f, "mae_rupees"], (g["actual_rent"] - g["predicted_rent"]).abs().mean(), rel_tol=1e-9)
+    pooled = run.pooled_metrics().first()
+    var = s["log_price"].var(ddof=0)
+    oof = 1 - ((s["log_price"] - s["pred_log"]) ** 2).mean() / var
+    ins = 1 - ((s["log_price"] - s["fit_log"]) ** 2).mean() / var
+    assert math.isclose(pooled["oof_r2"], oof, rel_tol=1e-9) and math.isclose(pooled["in_sample_r2"], ins, rel_tol=1e-9)
+    assert math.isclose(pooled["rmse_rupees"], math.sqrt(((s["actual_rent"] - s["predicted_rent"]) ** 2).mean()), rel_tol=1e-9)
+    kpis = {r["metric"]: r["value"] for r in run.kpis().collect()}
+    assert kpis["n_listings"] == len(s) and math.isclose(kpis["oof_r2"], round(oof, 3), abs_tol=1e-9)
+
+
+def test_scoring_covers_every_deduplicated_listing(run):
+    from rentwise.operators.scoring import score_listings
+
+    m = run.m
+    scored = score_listings(m.deduped, run.model_table().collect(), m.localities, m.stations, m.settings).toPandas()
+    assert scored["url"].is_unique and len(scored) == m.deduped.count()
+    no_price = scored[scored["price"].isna() | (scored["price"] == 0)]
+    assert no_price["pct_error"].isna().all() and no_price["pricing_flag"].isna().all()
+    assert (scored["fair_rent"] > 0).all()
