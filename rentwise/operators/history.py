@@ -35,13 +35,12 @@ def combine_states(a: DataFrame, b: DataFrame) -> DataFrame:
              *[F.col(f"_w.{c}").alias(c) for c in LATEST_VALUES])
 
 
-def upsert_latest(spark: SparkSession, table_dir: str, batch: DataFrame, batch_col: str = "scrape_page") -> DataFrame:
-    """Merge scrape batches into the persistent current-state table at ``table_dir``.
+def upsert_latest(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:
+    """Merge scraped rows into the persistent current-state table at ``table_dir``.
 
-    ``batch`` may hold one or many batches (values of ``batch_col``); batches
-    merged before are skipped, so re-running a merge changes nothing, and the
-    merge order does not matter.  Each merge writes a new committed version
-    holding the state and the keys of the merged batches.
+    Rows are recognised by ``seq``: those merged before are skipped, so a page
+    may arrive whole, in parts, repeated and in any order.  Each merge writes
+    a new committed version that holds the state and the merged numbers.
     """
     cur = storage.current_version(spark, table_dir)
     if cur is None:
@@ -50,16 +49,16 @@ def upsert_latest(spark: SparkSession, table_dir: str, batch: DataFrame, batch_c
     else:
         base = storage.version_path(table_dir, cur)
         state = spark.read.parquet(f"{base}/state")
-        done = spark.read.parquet(f"{base}/batches")
-        fresh = batch.join(done, batch_col, "left_anti")
+        done = spark.read.parquet(f"{base}/merged")
+        fresh = batch.join(done, "seq", "left_anti")
     delta = latest_state(fresh)
     new_state = delta if state is None else combine_states(state, delta)
-    keys = fresh.select(batch_col).distinct()
-    new_keys = keys if done is None else done.unionByName(keys).distinct()
+    merged = fresh.select("seq").distinct()
+    merged = merged if done is None else done.unionByName(merged)
     nxt = 0 if cur is None else cur + 1
     out = storage.version_path(table_dir, nxt)
     new_state.write.mode("overwrite").parquet(f"{out}/state")
-    new_keys.write.mode("overwrite").parquet(f"{out}/batches")
+    merged.write.mode("overwrite").parquet(f"{out}/merged")
     storage.commit(spark, table_dir, nxt)
     return spark.read.parquet(f"{out}/state").select(*LATEST_COLUMNS)
 
