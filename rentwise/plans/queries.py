@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import tidy_furnishing, tidy_locality
 from ..operators import analysis, cleaning, pricing, quality, spatial
-from ..session import scratch_path
+from ..session import output_path, scratch_path
 from ..sources.lookups import broadcast_if_small
 from . import jobs
 from .market import Market
@@ -428,6 +428,27 @@ def score_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_listings(m.deduped, stored.collect(), m.localities, m.stations, m.settings)
 
 
+def rent_by_furnishing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rent per furnishing state, tier and bedrooms."""
+    m = Market(spark, data_dir)
+    return analysis.rent_by_furnishing(m.clean, m.localities)
+
+
+def bedroom_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scraped listings per city and bedroom count."""
+    return analysis.bedroom_mix(Market(spark, data_dir).deduped)
+
+
+def fold_error_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and deviation over the folds of the model's error in rupees."""
+    return pricing.fold_error_spread(fold_metrics(spark, data_dir))
+
+
+def model_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold error by bedroom count and single-listing locality."""
+    return pricing.error_by_segment(_run(spark, data_dir).residuals())
+
+
 # ---------------------------------------------------------------- distribution summaries
 
 
@@ -495,21 +516,21 @@ def listing_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state per URL after merging every scrape batch into a persistent table."""
     from ..operators.history import upsert_latest
 
-    return upsert_latest(spark, scratch_path(spark, "listings_current"), Market(spark, data_dir).raw)
+    return upsert_latest(spark, output_path(spark, data_dir, "listings_current"), Market(spark, data_dir).raw)
 
 
 def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of unchanged asked price per URL, merged into a persistent history table."""
     from ..operators.history import merge_price_history
 
-    return merge_price_history(spark, scratch_path(spark, "price_history"), Market(spark, data_dir).raw)
+    return merge_price_history(spark, output_path(spark, data_dir, "price_history"), Market(spark, data_dir).raw)
 
 
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = scratch_path(spark, name)
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    root = output_path(spark, data_dir, f"stream_{name}")
     return f"{root}/checkpoint", f"{root}/out"
 
 
@@ -518,7 +539,7 @@ def stream_listing_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..sources.tables import table_path
     from ..streaming import jobs as sj
 
-    ck, out = _stream_dirs(spark, "first_seen")
+    ck, out = _stream_dirs(spark, data_dir, "first_seen")
     return sj.first_seen(spark, table_path(data_dir, "raw_listings"), ck, out)
 
 
@@ -528,7 +549,7 @@ def stream_listing_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..streaming import jobs as sj
 
     m = Market(spark, data_dir)
-    ck, out = _stream_dirs(spark, "enrichment")
+    ck, out = _stream_dirs(spark, data_dir, "enrichment")
     return sj.enrich(spark, table_path(data_dir, "raw_listings"), m.stations, ck, out, m.settings)
 
 
@@ -537,7 +558,7 @@ def stream_card_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..sources.tables import table_path
     from ..streaming import jobs as sj
 
-    ck, out = _stream_dirs(spark, "cards")
+    ck, out = _stream_dirs(spark, data_dir, "cards")
     return sj.card_extraction(spark, table_path(data_dir, "listing_pages"), ck, out)
 
 
@@ -546,7 +567,7 @@ def stream_daily_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..sources.tables import table_path
     from ..streaming import jobs as sj
 
-    ck, out = _stream_dirs(spark, "daily_counts")
+    ck, out = _stream_dirs(spark, data_dir, "daily_counts")
     return sj.daily_city_counts(spark, table_path(data_dir, "raw_listings"), ck, out)
 
 
@@ -563,4 +584,4 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every table in order (resumable per stage) and list what was written."""
     from .refresh import end_to_end_refresh as refresh
 
-    return refresh(Market(spark, data_dir), scratch_path(spark, "refresh"))
+    return refresh(Market(spark, data_dir), output_path(spark, data_dir, "refresh"))

@@ -73,7 +73,7 @@ def end_to_end_refresh(m: Market, out_dir: str) -> DataFrame:
     written.update(_stage(m, out_dir, "05_model", lambda p: jobs.run_model(m, p), status))
 
     def geo_stage(path):
-        counts = write_geo_by_city(m, os.path.join(path, "files"))
+        counts = write_geo_by_city(m, os.path.join(out_dir, "geo_files"))
         return {"geo_counts": jobs.write_and_read(counts, os.path.join(path, "geo_counts"))}
 
     written.update(_stage(m, out_dir, "06_geo", geo_stage, status))

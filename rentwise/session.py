@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+OUTPUT_KEY = "spark.rentwise.output.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory).  Only where neither is set, as in a local test
-    session, a private folder is created and registered.
+    checkpoint directory).  Where neither is set, a folder in the warehouse is
+    used, which all executors share as well.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="rentwise-checkpoints-")
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
@@ -32,6 +32,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "rentwise", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job keeps a table that later runs merge into, resume or read.
+
+    The session setting ``spark.rentwise.output.dir`` names the folder; each
+    input folder has its own part of it.  Without the setting every run
+    starts in a fresh folder.
+    """
+    root = spark.conf.get(OUTPUT_KEY, None)
+    if not root:
+        return scratch_path(spark, name)
+    source = uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip("/")).hex[:12]
+    return os.path.join(root, f"{os.path.basename(data_dir.rstrip('/'))}-{source}", name)
+
+
 def local_session(app: str = "rentwise", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and single-machine runs (UI off, UTC, AQE on)."""
     return (
