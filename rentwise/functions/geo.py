@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 
-def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
-    """Haversine distance in kilometres on a sphere of radius 6371.0 km.
+def _versine(degrees: Column) -> Column:
+    """1 - cos, written so that small angles keep their precision."""
+    return 2 * F.pow(F.sin(F.radians(degrees / 2)), 2)
+
 
-    The haversine term is clamped to 1 so float noise on antipodal points
-    cannot push ``asin`` out of its domain.
-    """
-    p1 = F.radians(lat1)
-    p2 = F.radians(lat2)
-    dphi = F.radians(lat2 - lat1)
-    dlmb = F.radians(lng2 - lng1)
-    s_phi = F.sin(dphi / 2)
-    s_lmb = F.sin(dlmb / 2)
-    a = s_phi * s_phi + F.cos(p1) * F.cos(p2) * (s_lmb * s_lmb)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
+    """Distance in kilometres on a sphere of radius 6371.0 km, through the versine of the angle between the points."""
+    parallels = F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))
+    apart = _versine(lat2 - lat1) + parallels * _versine(lng2 - lng1)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(apart / 2), F.lit(1.0)))

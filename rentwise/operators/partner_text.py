@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import empty_to_null, furnish_label, parse_area, parse_bhk, parse_floor, parse_price
+from ..functions.text import decimal_number, empty_to_null, furnish_label, parse_area, parse_bhk, parse_floor, parse_price
 
 
 def normalize_listing_text(texts: DataFrame, key: str = "text_id") -> DataFrame:
@@ -26,15 +26,15 @@ def normalize_listing_text(texts: DataFrame, key: str = "text_id") -> DataFrame:
 
 def _truncated(col, typ: str):
     """A decimal text truncated toward zero when it is a valid number, else null."""
-    as_double = col.try_cast("double")
-    ok = as_double.isNotNull() & ~F.isnan(as_double) & (F.abs(as_double) < F.lit(9.2e18))
+    as_double = decimal_number(col)
+    ok = F.abs(as_double) < F.lit(9.2e18)
     return F.when(ok, as_double.try_cast(typ))
 
 
 def load_typed_listings(texts: DataFrame, key: str = "text_id") -> DataFrame:
     """Staged text to typed columns: blanks to null, numbers cast, True/False to booleans."""
     def num(c):
-        return F.col(c).try_cast("double")
+        return decimal_number(F.col(c))
 
     return texts.select(
         key,
