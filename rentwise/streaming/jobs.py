@@ -55,10 +55,11 @@ def run_available(df: DataFrame, checkpoint: str, sink: Callable | str, out_path
     q.awaitTermination()
 
 
-def _earlier_batches(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
+def _earlier_batches(spark: SparkSession, out_dir: str, batch_id: int, columns: str) -> DataFrame | None:
+    """What earlier batches wrote of ``columns``; a folder left empty by a stopped first batch has no rows."""
     if not storage.exists(spark, out_dir):
         return None
-    df = spark.read.parquet(out_dir)
+    df = spark.read.schema(f"{columns}, batch_id bigint").parquet(out_dir)
     return df.filter(F.col("batch_id") < batch_id)
 
 
@@ -67,7 +68,8 @@ def append_new_keys(out_dir: str, keys: list[str]):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prior = _earlier_batches(spark, out_dir, batch_id)
+        kinds = dict(batch.dtypes)
+        prior = _earlier_batches(spark, out_dir, batch_id, ", ".join(f"{k} {kinds[k]}" for k in keys))
         fresh = batch if prior is None else batch.join(prior.select(*keys), keys, "left_anti")
         fresh.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
@@ -75,16 +77,25 @@ def append_new_keys(out_dir: str, keys: list[str]):
 
 
 def first_seen(spark: SparkSession, source: str, checkpoint: str, out_dir: str) -> DataFrame:
-    """Emit each URL once, at its first sighting (least seq); copies and late rows add nothing."""
+    """Emit each URL once, at its first sighting (least seq); copies add nothing.
+
+    A sighting that arrives late with a smaller seq is appended as well, and
+    replaces the earlier one when the table is read.
+    """
     stream = read_stream(spark, source, schemas.RAW_LISTINGS)
     cols = [c for c in FIRST_SEEN_COLUMNS if c != "url"]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy("url").agg(F.min_by(F.struct(*cols), F.col("seq")).alias("_r")).select("url", "_r.*")
-        append_new_keys(out_dir, ["url"])(firsts, batch_id)
+        prior = _earlier_batches(batch.sparkSession, out_dir, batch_id, "url string, seq bigint")
+        if prior is not None:
+            known = prior.groupBy("url").agg(F.min("seq").alias("_known"))
+            firsts = firsts.join(known, "url", "left").where("_known IS NULL OR seq < _known").drop("_known")
+        firsts.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
     run_available(stream, checkpoint, per_batch)
-    return spark.read.parquet(out_dir).select(*FIRST_SEEN_COLUMNS)
+    seen = spark.read.parquet(out_dir).groupBy("url").agg(F.min_by(F.struct(*cols), F.col("seq")).alias("_r"))
+    return seen.select("url", "_r.*").select(*FIRST_SEEN_COLUMNS)
 
 
 def enrich(spark: SparkSession, source: str, stations: DataFrame, checkpoint: str, out_dir: str,
