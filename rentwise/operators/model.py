@@ -156,6 +156,10 @@ def solve(
     k = len(numeric)
     mu = mom.s / n
     cov = mom.m - n * np.outer(mu, mu)  # centred cross products
+    # A column that is constant in these rows leaves only rounding noise: it gets scale 1 and coefficient 0.
+    constant = np.diag(cov) <= 1e-12 * np.diag(mom.m)
+    cov[constant, :] = 0.0
+    cov[:, constant] = 0.0
     means = {c: float(mu[i] + shift[c]) for i, c in enumerate(numeric)}
     sd = np.sqrt(np.maximum(np.diag(cov)[:k] / n, 0.0))
     scales = {c: float(sd[i]) if sd[i] > 0 else 1.0 for i, c in enumerate(numeric)}
