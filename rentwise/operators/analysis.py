@@ -175,3 +175,25 @@ def check_constraints(listings: DataFrame, localities: DataFrame, rules: TierRul
         F.struct(F.lit("listings_locality_fk").alias("check"), F.col("fk").alias("violations")),
     )
     return row.select(F.inline(checks)).select("check", F.col("violations").cast("bigint"))
+
+
+def rent_by_furnishing(listings: DataFrame, localities: DataFrame) -> DataFrame:
+    """Listings and mean rent per furnishing, tier and bedrooms; null furnishing and tier are ``unknown``.
+
+    Listings are summed per locality before they meet the tiers.
+    """
+    sums = listings.groupBy("locality", "furnishing", "bhk").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price").alias("total"), F.count("price").alias("priced")
+    )
+    tiers = localities.select("locality", "tier")
+    return (
+        sums.join(tiers, "locality", "left")
+        .groupBy(F.coalesce("furnishing", F.lit("unknown")).alias("furnishing"), F.coalesce("tier", F.lit("unknown")).alias("tier"), "bhk")
+        .agg(F.sum("n").alias("n"), F.try_divide(F.sum("total"), F.sum("priced")).cast("double").alias("mean_rent"))
+    )
+
+
+def bedroom_mix(listings: DataFrame) -> DataFrame:
+    """Listings per city and bedroom count as text; null and 0 are shown as ``?``."""
+    bedrooms = F.when(F.col("bhk") != 0, F.col("bhk").cast("string")).otherwise("?")
+    return listings.groupBy("city", bedrooms.alias("bedrooms")).agg(F.count(F.lit(1)).alias("n"))

@@ -218,3 +218,20 @@ def model_kpis(folds: DataFrame, pooled: DataFrame, clean: DataFrame) -> DataFra
         ]
     )
     return row.select(F.inline(metrics))
+
+
+def fold_error_spread(folds: DataFrame) -> DataFrame:
+    """Mean and population deviation of the folds' mean errors in rupees."""
+    return folds.agg(
+        F.count("mae_rupees").alias("n_folds"), F.avg("mae_rupees").alias("mae_mean"), F.stddev_pop("mae_rupees").alias("mae_std")
+    )
+
+
+def error_by_segment(residuals: DataFrame) -> DataFrame:
+    """Size, typical error and bias of the predictions per bedroom count and single-listing flag."""
+    return residuals.groupBy("bhk", "solo_locality").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs("error")).alias("mae_rupees"),
+        F.median("abs_pct_error").alias("median_abs_pct_error"),
+        F.avg("error").alias("bias_rupees"),
+    )
