@@ -26,3 +26,6 @@ def test_refresh_resumes_after_failure(spark, data_root, tmp_path, monkeypatch):
     assert status["05_model"] == "built" and status["06_geo"] == "built"
     rows = {r["table_name"]: r["n_rows"] for r in summary}
     assert rows["listings"] > 0 and rows["priced_listings"] == rows["features"]
+    again = end_to_end_refresh(Market(spark, os.path.join(data_root, "sf0.001")), out).collect()
+    assert {r["status"] for r in again} == {"reused"}
+    assert {r["table_name"]: r["n_rows"] for r in again} == rows

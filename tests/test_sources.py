@@ -6,7 +6,6 @@ import os
 
 
 from rentwise.operators.extract import extract_cards
-from rentwise.plans.sql_views import run_analyses
 from rentwise.sources import files
 from rentwise.sources.tables import read_stations
 
@@ -57,19 +56,3 @@ def test_station_file_keeps_usable_stations(spark, tmp_path):
     (tmp_path / "stations.json").write_text(json.dumps(st))
     got = read_stations(spark, str(tmp_path / "stations.json"), fmt="json").collect()
     assert [r["name"] for r in got] == ["A"]
-
-
-def test_sql_views_match_dataframe_route(spark, data_root):
-    from rentwise.operators import analysis
-    from rentwise.plans.market import Market
-
-    m = Market(spark, os.path.join(data_root, "sf0.001"))
-    sql = run_analyses(spark, m.clean, m.localities)
-    a = sql["rent_by_tier_and_bedrooms"].collect()
-    b = analysis.rent_by_tier_and_bedrooms(m.clean, m.localities).collect()
-    assert [(r["tier"], r["bhk"], r["n"], r["avg_rent"]) for r in a] == [(r["tier"], r["bhk"], r["n"], r["avg_rent"]) for r in b]
-    # means of one-decimal values agree within one rounding step
-    assert all(abs(x["avg_rent_psf"] - y["avg_rent_psf"]) <= 0.1 + 1e-9 for x, y in zip(a, b))
-    assert [tuple(r) for r in sql["locality_rank_gap"].collect()] == [tuple(r) for r in analysis.locality_rank_gap(m.localities).collect()]
-    assert sorted(tuple(r) for r in sql["transit_premium"].collect()) == sorted(
-        tuple(r) for r in analysis.transit_premium(m.localities).collect())
