@@ -23,13 +23,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
 from .components import connected_components
 from .tables import whole_text
-from .wordhash import SPACED, shingle_hashes, text_slices, word_hashes
+from .wordhash import SPACED, mix, shingle_hashes, text_slices, word_hashes
 
 
 @dataclass(frozen=True)
@@ -122,8 +122,8 @@ def _shingle_blocks(docs: DataFrame, frequent: np.ndarray, blocks: int, rules: J
                     "block": int(block[chosen[0]]),
                     "counted": not often[chosen[0]],
                     "set_ids": ids[held].tobytes(),
-                    "sizes": sizes[held].tobytes(),
-                    "counts": counts.astype(np.int64).tobytes(),
+                    "sizes": sizes[held].astype(np.int32).tobytes(),
+                    "counts": counts.astype(np.int32).tobytes(),
                     "shingles": shingles[chosen].tobytes(),
                 })
             yield pa.RecordBatch.from_pylist(rows, _BLOCK_SCHEMA)
@@ -141,41 +141,49 @@ def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
 
 
-def _shared_shingles(blocks: DataFrame, frequent: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """Per set and block, the shingles that other sets hold too: (set_id, size, many, shared).
+_SHARED = "part int, set_ids binary, sizes binary, counts binary, shingles binary, holders binary"
 
-    ``shared`` packs the shingles, followed by their numbers of holders.
-    """
 
-    def pack(table: pa.Table, holders_of) -> pa.Table:
+def _shared_shingles(blocks: DataFrame, frequent: np.ndarray, often: np.ndarray, parts: int) -> DataFrame:
+    """Shingles that more than one set holds, with their numbers of holders, dealt into parts by set."""
+
+    def pack(table: pa.Table, holders_of) -> list[dict]:
         shingles = _numbers(table["shingles"], np.uint64)
-        ids, sizes, held = (_numbers(table[c], np.int64) for c in ("set_ids", "sizes", "counts"))
+        ids, sizes, held = _numbers(table["set_ids"], np.int64), _numbers(table["sizes"], np.int32), _numbers(table["counts"], np.int32)
         holders = holders_of(shingles)
         common = holders > 1
-        many = np.bincount(np.repeat(np.arange(len(ids)), held)[common], minlength=len(ids))
-        ends = np.cumsum(many)
-        shingles, holders = shingles[common], holders[common].astype(np.uint64)
-        some = np.flatnonzero(many)
-        shared = [shingles[e - m : e].tobytes() + holders[e - m : e].tobytes() for e, m in zip(ends[some], many[some])]
-        return pa.table({
-            "set_id": pa.array(ids[some]), "size": pa.array(sizes[some]), "many": pa.array(many[some], pa.int64()),
-            "shared": pa.array(shared, pa.binary()),
-        })
+        owner, shingles, holders = np.repeat(np.arange(len(ids)), held)[common], shingles[common], holders[common]
+        part = (mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int32)[owner]
+        order = np.argsort(part, kind="stable")
+        rows = []
+        for chosen in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
+            own, counts = np.unique(owner[chosen], return_counts=True)
+            rows.append({
+                "part": int(part[chosen[0]]),
+                "set_ids": ids[own].tobytes(),
+                "sizes": sizes[own].tobytes(),
+                "counts": counts.astype(np.int32).tobytes(),
+                "shingles": shingles[chosen].tobytes(),
+                "holders": np.minimum(holders[chosen], 2**31 - 1).astype(np.int32).tobytes(),
+            })
+        return rows
 
     def count(shingles: np.ndarray) -> np.ndarray:
         _, place, holders = np.unique(shingles, return_inverse=True, return_counts=True)
         return holders[place]
 
     def known(shingles: np.ndarray) -> np.ndarray:
-        return counts[np.searchsorted(frequent, shingles)] if len(frequent) else np.zeros(0, np.int64)
+        return often[np.searchsorted(frequent, shingles)] if len(frequent) else np.zeros(0, np.int64)
 
     def merge(table: pa.Table) -> pa.Table:
-        counted = table.filter(table["counted"])
-        return pa.concat_tables([pack(counted, count), pack(table.filter(pa.compute.invert(table["counted"])), known)])
+        counted = table["counted"]
+        rows = pack(table.filter(counted), count) + pack(table.filter(pa.compute.invert(counted)), known)
+        return pa.Table.from_pylist(rows, _SHARED_SCHEMA)
 
-    return blocks.groupBy("block").applyInArrow(merge, "set_id bigint, size bigint, many bigint, shared binary")
+    return blocks.groupBy("block").applyInArrow(merge, _SHARED)
 
 
+_SHARED_SCHEMA = pa.schema([("part", pa.int32()), *((n, pa.binary()) for n in ("set_ids", "sizes", "counts", "shingles", "holders"))])
 _CANDIDATES = "set_id bigint, size bigint, shingles binary, own_share double, cost double, rare array<bigint>"
 
 
@@ -185,28 +193,33 @@ def _candidates(shared: DataFrame, rules: JaccardRules) -> DataFrame:
     A link needs a common shingle among the first (size - least_common + 1) of
     each set in order of rarity.  Shingles that nobody else holds come first.
     """
-    least = F.ceil(F.col("size") * rules.percent / 100)
-    parts = shared.groupBy("set_id", "size").agg(F.sum("many").alias("many"), F.collect_set("shared").alias("parts"))
 
-    def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for set_id, size, parts in zip(*(batch.column(c).to_pylist() for c in ("set_id", "size", "parts"))):
-                halves = [np.frombuffer(p, dtype=np.uint64).reshape(2, -1) for p in parts]
-                shingles, holders = np.concatenate(halves, axis=1)
-                own = size - len(shingles)
-                looked_up = size - rules.least_common(size) + 1 - own
-                if looked_up <= 0:
-                    continue
-                order = np.lexsort((shingles, holders))[:looked_up]
-                rows.append({
-                    "set_id": set_id, "size": size, "shingles": np.sort(shingles).tobytes(), "own_share": own / size,
-                    "cost": float(holders[order].sum()), "rare": shingles[order].view(np.int64),
-                })
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, _CANDIDATE_SCHEMA)
+    def join_sets(table: pa.Table) -> pa.Table:
+        counts = _numbers(table["counts"], np.int32)
+        ids = np.repeat(_numbers(table["set_ids"], np.int64), counts)
+        sizes = np.repeat(_numbers(table["sizes"], np.int32), counts)
+        shingles, holders = _numbers(table["shingles"], np.uint64), _numbers(table["holders"], np.int32)
+        order = np.lexsort((shingles, ids))
+        ids, shingles = ids[order], shingles[order]
+        # Copies of a set come from several tasks; each shingle counts once.
+        fresh = np.append(True, (ids[1:] != ids[:-1]) | (shingles[1:] != shingles[:-1]))[: len(ids)]
+        ids, sizes, shingles, holders = ids[fresh], sizes[order][fresh], shingles[fresh], holders[order][fresh]
+        starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[: len(ids)])
+        rows = []
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(ids)]):
+            size = int(sizes[start])
+            own = size - (end - start)
+            looked_up = size - rules.least_common(size) + 1 - own
+            if looked_up <= 0:
+                continue
+            rarest = start + np.lexsort((shingles[start:end], holders[start:end]))[:looked_up]
+            rows.append({
+                "set_id": int(ids[start]), "size": size, "shingles": shingles[start:end].tobytes(), "own_share": own / size,
+                "cost": float(holders[rarest].sum()), "rare": shingles[rarest].view(np.int64),
+            })
+        return pa.Table.from_pylist(rows, _CANDIDATE_SCHEMA)
 
-    return parts.where(F.col("many") >= least).select("set_id", "size", "parts").mapInArrow(join_parts, _CANDIDATES)
+    return shared.groupBy("part").applyInArrow(join_sets, _CANDIDATES)
 
 
 _CANDIDATE_SCHEMA = pa.schema([
@@ -260,26 +273,53 @@ def _subset_links(sets: DataFrame, boundary: int, rules: JaccardRules) -> DataFr
     return held.join(centres, "subset").where("a != b").select("a", "b").distinct()
 
 
-def _similar(sets: DataFrame, pairs: DataFrame, rules: JaccardRules) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar enough."""
-
-    @F.arrow_udf("bigint")
-    def common(left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = zip(left.to_pylist(), right.to_pylist())
-        return pa.array([
-            len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True)) for a, b in pairs
-        ], pa.int64())
-
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("set_id").alias(name), F.col("size").alias(f"{name}_size"), F.col("shingles").alias(f"{name}_set"))
-
-    both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", common("a_set", "b_set"))
-    union = F.col("a_size") + F.col("b_size") - F.col("common")
-    return both.where(100 * F.col("common") >= rules.percent * union).select("a", "b")
+def _links_within(members: DataFrame, sets: DataFrame, rules: JaccardRules) -> DataFrame:
+    """Similar pairs (a, b) inside clusters of sets, for ``members`` (cluster, set_id, component, asks).
 
+    Each set that ``asks`` is looked up in inverted lists of its cluster's sets.
+    One link to each other component is enough.  Large clusters are cut into
+    blocks of sets and of asking sets, small ones share a task.
+    """
+    sized = materialize(members.join(sets.select("set_id", "size"), "set_id"))
+    weights = sized.groupBy("cluster").agg(F.sum("size").alias("held"), F.sum(F.when(F.col("asks"), F.col("size"))).alias("asked"))
+    total = sized.agg(F.sum("size")).first()[0] or 0
+    tasks = 1 + total // rules.block_shingles
+    cut = [(1 + F.floor(F.col(c) / rules.block_shingles)).alias(n) for c, n in (("held", "blocks"), ("asked", "turns"))]
+    placed = sized.join(weights.select("cluster", *cut), "cluster")
+    part = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    turn = F.pmod(F.xxhash64("set_id", F.lit("turn")), F.col("turns"))
+    held = placed.select("*", F.lit(False).alias("query"), part.alias("block"), F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"))
+    asking = placed.where("asks").select("*", F.lit(True).alias("query"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), turn.alias("turn"))
+    rows = held.union(asking).join(sets.select("set_id", "shingles"), "set_id")
+    rows = rows.select(
+        F.pmod(F.xxhash64("cluster"), F.lit(tasks)).alias("task"), "block", "turn", "cluster", "set_id", "component", "size", "query", "shingles"
+    )
 
-def _sizes_fit(a: Column, b: Column, rules: JaccardRules) -> Column:
-    return 100 * F.least(a, b) >= rules.percent * F.greatest(a, b)
+    def scan(table: pa.Table) -> pa.Table:
+        asks = table["query"].to_numpy()
+        ids, sizes, clusters, components = (table[c].to_numpy() for c in ("set_id", "size", "cluster", "component"))
+        # Shingles of different clusters are told apart by the cluster's own hash.
+        marks = mix(clusters.view(np.uint64))
+        sets_of = [np.frombuffer(x, np.uint64) ^ m for x, m in zip(table["shingles"].to_pylist(), marks)]
+        members = np.flatnonzero(~asks)
+        shingles = np.concatenate([*(sets_of[k] for k in members), np.empty(0, np.uint64)])
+        holder = np.repeat(members, [len(sets_of[k]) for k in members])
+        order = np.argsort(shingles)
+        shingles, holder = shingles[order], holder[order]
+        found_a, found_b = [], []
+        for k in np.flatnonzero(asks):
+            first, last = np.searchsorted(shingles, sets_of[k]), np.searchsorted(shingles, sets_of[k], side="right")
+            lengths = last - first
+            at = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+            other, common = np.unique(holder[at], return_counts=True)
+            union = sizes[other] + sizes[k] - common
+            other = other[(100 * common >= rules.percent * union) & (components[other] != components[k])]
+            other = other[np.unique(components[other], return_index=True)[1]]
+            found_a += [ids[k]] * len(other)
+            found_b += ids[other].tolist()
+        return pa.table({"a": pa.array(found_a, pa.int64()), "b": pa.array(found_b, pa.int64())})
+
+    return rows.groupBy("task", "block", "turn").applyInArrow(scan, "a bigint, b bigint")
 
 
 def _list_links(sets: DataFrame, boundary: int, rules: JaccardRules) -> DataFrame:
@@ -293,33 +333,27 @@ def _list_links(sets: DataFrame, boundary: int, rules: JaccardRules) -> DataFram
         sets.where(F.col("size") > boundary).select("set_id", "size", "own_share", F.explode("rare").alias("shingle"))
     )
     centres = lists.groupBy("shingle").agg(
-        F.min(F.struct("own_share", F.col("set_id").alias("a"), F.col("size").alias("a_size"))).alias("centre"),
+        F.min(F.struct("own_share", F.col("set_id").alias("cluster"), F.col("size").alias("centre_size"))).alias("centre"),
         F.count(F.lit(1)).alias("holders"),
     )
-    starred = lists.join(centres.where("holders > 1").select("shingle", "centre.a", "centre.a_size"), "shingle")
-    starred = starred.where("set_id != a").where(_sizes_fit(F.col("size"), F.col("a_size"), rules))
-    first = materialize(_similar(sets, starred.select("a", F.col("set_id").alias("b")).distinct(), rules))
+    starred = lists.join(centres.where("holders > 1").select("shingle", "centre.cluster", "centre.centre_size"), "shingle")
+    fits = 100 * F.least("size", "centre_size") >= rules.percent * F.greatest("size", "centre_size")
+    starred = starred.where(fits).select("cluster", "set_id", F.col("set_id").alias("component")).distinct()
+    first = materialize(_links_within(starred.withColumn("asks", F.col("set_id") == F.col("cluster")), sets, rules))
 
     found = connected_components(first).toDF("set_id", "component")
     named = lists.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    named = materialize(named.select("shingle", "set_id", "size", "component"))
+    named = materialize(named.select("shingle", "set_id", "component"))
     largest = (
         named.groupBy("shingle", "component")
         .agg(F.count(F.lit(1)).alias("members"))
         .groupBy("shingle")
         .agg(F.max(F.struct("members", "component")).alias("most"), F.count(F.lit(1)).alias("components"))
         .where("components > 1")
-        .select("shingle", F.col("most.component").alias("main"))
-    )
-    apart = named.join(largest, "shingle").where("component != main").toDF("shingle", "a", "a_size", "a_component", "main")
-    rest = (
-        apart.join(named, "shingle")
-        .where("component != a_component AND (component = main OR a < set_id)")
-        .where(_sizes_fit(F.col("a_size"), F.col("size"), rules))
-        .select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b"))
-        .distinct()
+        .select("shingle", F.col("most.component").alias("cluster"))
     )
-    return first.union(_similar(sets, rest, rules))
+    apart = named.join(largest, "shingle").select("cluster", "set_id", "component").distinct()
+    return first.union(_links_within(apart.withColumn("asks", F.col("component") != F.col("cluster")), sets, rules))
 
 
 def near_duplicate_groups(docs: DataFrame, rules: JaccardRules = JaccardRules()) -> DataFrame:
@@ -339,8 +373,9 @@ def near_duplicate_groups(docs: DataFrame, rules: JaccardRules = JaccardRules())
     order = np.argsort(shingles)
     frequent, counts = shingles[order], holders[order]
 
-    blocks = _shingle_blocks(docs, frequent, max(1, totals[1] // rules.block_shingles), rules)
-    sets = materialize(_candidates(_shared_shingles(blocks, frequent, counts), rules))
+    many = 1 + totals[1] // rules.block_shingles
+    blocks = _shingle_blocks(docs, frequent, many, rules)
+    sets = materialize(_candidates(_shared_shingles(blocks, frequent, counts, 1 + many // 4), rules))
     costs = sets.where(F.col("size") <= rules.largest_small_set).groupBy("size").agg(F.count(F.lit(1)), F.sum("cost")).collect()
     boundary = size_boundary({size: (many, cost) for size, many, cost in costs}, rules)
     links = _subset_links(sets, boundary, rules).union(_list_links(sets, boundary, rules))
