@@ -13,6 +13,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,12 @@ class WordCachedTokenizer:
             yield b"".join(map(self._known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(path: str, cached_words: int) -> WordCachedTokenizer:
+    """The tokenizer of this Python worker, which later tasks find with its words."""
+    return WordCachedTokenizer(path, cached_words)
+
+
 def _text_groups(column: pa.Array, limit: int = 1_000_000) -> Iterator[list[str]]:
     """Runs of texts of about ``limit`` characters."""
     group, size = [], 0
@@ -104,7 +111,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, rules: PackingRules =
     end = np.array([rules.end_token], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordCachedTokenizer(tokenizer_path, rules.cached_words)
+        tokenizer = shared_tokenizer(tokenizer_path, rules.cached_words)
         for batch in batches:
             row = 0
             for group in _text_groups(batch.column("text")):
