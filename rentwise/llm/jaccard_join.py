@@ -68,6 +68,13 @@ def _batch_sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
             yield np.unique(hashes[start:end])
 
 
+def _short_batches(batches: Iterator[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in shorter batches, which bounds the memory for their shingles."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _set_id(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else 0
 
@@ -81,7 +88,7 @@ def describe_sets(docs: DataFrame, rules: JaccardRules = JaccardRules()) -> Data
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, size bigint, set_id bigint"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _short_batches(batches):
             sets = list(_batch_sets(batch, rules.shingle_words))
             ids = [_set_id(s) for s in sets]
             sizes = pa.array([len(s) for s in sets], pa.int64())
@@ -103,7 +110,7 @@ def _shingle_blocks(docs: DataFrame, frequent: np.ndarray, blocks: int, rules: J
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in _short_batches(batches):
             fresh = {i: s for s in _batch_sets(batch, rules.shingle_words) if len(s) and (i := _set_id(s)) not in seen}
             seen.update(fresh)
             if not fresh:
