@@ -47,7 +47,6 @@ class ModelRules:
     seed: int = 42
     pinv_rcond: float = 1e-10
     verdict_pct: float = 15.0
-    max_levels: int = 1_000
 
 
 # The three pricing verdict labels shown on the dashboard and in exports.

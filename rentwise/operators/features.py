@@ -122,15 +122,10 @@ def standardize(df: DataFrame, cols: Sequence[str], prefix: str = "z_") -> DataF
     return out.drop(*[f"_m_{c}" for c in cols], *[f"_s_{c}" for c in cols])
 
 
-def category_levels(df: DataFrame, cols: Sequence[str], max_levels: int) -> list[tuple[str, str]]:
-    """Distinct (column, level) pairs, sorted; their number is checked against ``max_levels``."""
-    stacked = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in cols])).alias("_kv")
-    ).select("_kv.c", "_kv.v").distinct()
-    rows = stacked.limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"more than {max_levels} category levels; raise ModelRules.max_levels")
-    return sorted((r["c"], r["v"]) for r in rows)
+def category_levels(df: DataFrame, cols: Sequence[str]) -> list[tuple[str, str]]:
+    """Distinct (column, level) pairs, sorted."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in cols])
+    return sorted((r["c"], r["v"]) for r in df.select(F.inline(pairs)).distinct().collect())
 
 
 def indicator_name(col: str, level: str | None) -> str:
@@ -140,7 +135,7 @@ def indicator_name(col: str, level: str | None) -> str:
 def one_hot_long(df: DataFrame, key: str, levels: list[tuple[str, str]]) -> DataFrame:
     """One row per key and level: indicator name and 0/1 value (no level dropped).
 
-    Levels are few and known, so this is a projection and an explode; no join.
+    The levels are known, so this is a projection and an explode; no join.
     """
     pairs = F.array(
         *[

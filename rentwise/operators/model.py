@@ -1,19 +1,18 @@
-"""Least-squares rent model fitted from distributed moment sums.
+"""Least-squares rent model fitted from distributed sums.
 
 The model regresses ``log_price`` on z-scored numeric features and on every
 indicator of every category level, with an intercept.  Keeping all levels
 makes the design rank-deficient; the fit is the minimum-norm least-squares
 solution, so each block of indicator coefficients sums to zero.
 
-Spark computes, in one pass grouped by fold, the row count, the sums and the
-cross-product sums of [numerics, indicators, target] (numerics and target
-shifted by their global mean for accuracy); each partition forms its partial
-cross products with NumPy and Spark adds the partials.  A training set's
-moments are the totals minus its fold's, from which its means, population
-deviations and centred Gram matrix follow; the small system is solved on the
-driver with a pseudo-inverse.  Only k x p x p numbers leave the executors, and
-predictions are a column expression with the coefficients as literals, so
-scoring needs neither a join nor a Python worker.
+Spark adds up, in one aggregate over (fold, category levels), the row count
+and the sums and products of the numerics and the target, shifted by their
+global mean for accuracy.  A training set is the cells of the other folds.  The category with the most
+levels is solved for level by level, which leaves a system of a few columns:
+any number of levels can be fitted, and a rare one keeps its effect beside
+any number of other rows.  The driver holds one row per cell.  Predictions are
+a column expression with the coefficients as literals, so scoring needs
+neither a join nor a Python worker.
 """
 
 from __future__ import annotations
@@ -53,157 +52,135 @@ class LinearFit:
         expr = F.lit(float(const))
         for c in self.numeric:
             expr = expr + F.col(c) * F.lit(float(self.coef[c] / self.scales[c]))
-        by_col: dict[str, list[tuple[str, float]]] = {}
+        by_col: dict[str, dict[str, float]] = {}
         for (c, v), b in self.level_coef.items():
-            by_col.setdefault(c, []).append((v, b))
-        for c, pairs in by_col.items():
-            term = None
-            for v, b in pairs:
-                term = (F.when(F.col(c) == F.lit(v), F.lit(float(b))) if term is None
-                        else term.when(F.col(c) == F.lit(v), F.lit(float(b))))
-            expr = expr + term.otherwise(F.lit(0.0))
+            by_col.setdefault(c, {})[v] = float(b)
+        for c, effects in by_col.items():
+            known = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
+            expr = expr + F.coalesce(F.try_element_at(known, F.col(c)), F.lit(0.0))
         return expr
 
 
-@dataclass
-class Moments:
-    names: list[str]
-    n: float
-    s: np.ndarray
-    m: np.ndarray
-
-    def __sub__(self, other: "Moments") -> "Moments":
-        return Moments(self.names, self.n - other.n, self.s - other.s, self.m - other.m)
-
-    def __add__(self, other: "Moments") -> "Moments":
-        return Moments(self.names, self.n + other.n, self.s + other.s, self.m + other.m)
-
-
-def moment_sums(
-    frame: DataFrame,
-    numeric: Sequence[str],
-    levels: Sequence[tuple[str, str]],
-    target: str,
-    by: str | None = None,
-) -> tuple[dict, list[str], dict[str, float]]:
-    """Row counts, sums and cross-product sums per ``by`` value.
-
-    A first aggregate finds the global means used as the shift.  Then each
-    partition builds its rows' design matrix in NumPy and emits, once per
-    group value, the count, the column sums and the upper triangle of the
-    cross-product matrix; Spark adds those partials per (group, entry).  A
-    single SQL aggregate with hundreds of sum columns would exceed the code
-    generator's field limit and run interpreted.
-    Returns ({group: Moments}, column names, global shift per shifted column).
+def cell_sums(
+    frame: DataFrame, rules: ModelRules = DEFAULT.model, target: str = "log_price", by: str | None = None
+) -> tuple[pd.DataFrame, dict[str, float]]:
+    """Sums per ``by`` value and combination of category levels, and the shift of each summed column.
+
+    Column ``n`` counts rows, ``s_i`` sums column i, ``m_i_j`` the products of
+    columns i and j, and ``lo_i`` and ``hi_i`` bound the numeric columns.
     """
-    shift_cols = list(numeric) + [target]
-    g_row = frame.agg(*[F.avg(c).alias(c) for c in shift_cols]).first()
-    shift = {c: float(g_row[c] or 0.0) for c in shift_cols}
-    names = list(numeric) + [indicator_name(c, v) for c, v in levels] + [target]
-    p = len(names)
-    iu = np.triu_indices(p)
-    cat_cols = sorted({c for c, _ in levels})
-    cols = ([F.lit(0).alias("_grp")] if by is None else [F.col(by).cast("long").alias("_grp")]) + [
-        F.col(c).cast("double").alias(c) for c in list(numeric) + [target]
-    ] + [F.col(c).cast("string").alias(c) for c in cat_cols]
-    numeric_l = list(numeric)
-    levels_l = list(levels)
-
-    def partials(batches):
-        acc: dict[int, list] = {}
-        for pdf in batches:
-            num = pdf[numeric_l].to_numpy(dtype=float) - np.array([shift[c] for c in numeric_l])
-            ind = np.column_stack([(pdf[c] == v).to_numpy(dtype=float) for c, v in levels_l]) if levels_l else (
-                np.zeros((len(pdf), 0)))
-            y = (pdf[target].to_numpy(dtype=float) - shift[target]).reshape(-1, 1)
-            u = np.hstack([num, ind, y])
-            grp = pdf["_grp"].to_numpy()
-            for gv in np.unique(grp):
-                ug = u[grp == gv]
-                a = acc.setdefault(int(gv), [0.0, np.zeros(p), np.zeros((p, p))])
-                a[0] += ug.shape[0]
-                a[1] += ug.sum(axis=0)
-                a[2] += ug.T @ ug
-        for gv, (n, s1, m2) in acc.items():
-            vals = np.concatenate([[n], s1, m2[iu]])
-            yield pd.DataFrame({"_grp": gv, "_idx": np.arange(vals.shape[0]), "_v": vals})
-
-    part = frame.select(*cols).mapInPandas(partials, "_grp long, _idx int, _v double")
-    totals = part.groupBy("_grp", "_idx").agg(F.sum("_v").alias("_v")).collect()
-    by_grp: dict[int, np.ndarray] = {}
-    width = 1 + p + len(iu[0])
-    for r in totals:
-        by_grp.setdefault(r["_grp"], np.zeros(width))[r["_idx"]] = r["_v"]
-    out = {}
-    for gv, vals in by_grp.items():
-        m = np.zeros((p, p))
-        m[iu] = vals[1 + p:]
-        m = m + m.T - np.diag(np.diag(m))
-        out[gv] = Moments(names, float(vals[0]), vals[1:1 + p].copy(), m)
-    return out, names, shift
+    cols = [*rules.numeric_features, target]
+    centre = frame.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    shift = {c: float(centre[c] or 0.0) for c in cols}
+    x = [F.col(c).cast("double") - F.lit(shift[c]) for c in cols]
+    group = F.lit(0) if by is None else F.col(by)
+    cells = frame.groupBy(group.alias("grp"), *rules.categorical_features).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(v).alias(f"s_{i}") for i, v in enumerate(x)],
+        *[F.sum(x[i] * x[j]).alias(f"m_{i}_{j}") for i in range(len(x)) for j in range(i, len(x))],
+        *[F.min(v).alias(f"lo_{i}") for i, v in enumerate(x[:-1])],
+        *[F.max(v).alias(f"hi_{i}") for i, v in enumerate(x[:-1])],
+    )
+    return cells.toPandas(), shift
+
+
+def _level_sums(codes: np.ndarray, levels: int, values: np.ndarray) -> np.ndarray:
+    """Rows of ``values`` added up per level code."""
+    out = np.zeros((levels, values.shape[1]))
+    np.add.at(out, codes, values)
+    return out
 
 
 def solve(
-    mom: Moments,
-    numeric: Sequence[str],
-    levels: Sequence[tuple[str, str]],
-    shift: dict[str, float],
-    target: str,
-    rcond: float = 1e-10,
+    cells: pd.DataFrame, shift: dict[str, float], rules: ModelRules = DEFAULT.model, target: str = "log_price"
 ) -> LinearFit:
-    """Minimum-norm least squares from a training set's moments."""
-    n = mom.n
-    k = len(numeric)
-    mu = mom.s / n
-    cov = mom.m - n * np.outer(mu, mu)  # centred cross products
-    # A column that is constant in these rows leaves only rounding noise: it gets scale 1 and coefficient 0.
-    constant = np.diag(cov) <= 1e-12 * np.diag(mom.m)
-    cov[constant, :] = 0.0
-    cov[:, constant] = 0.0
-    means = {c: float(mu[i] + shift[c]) for i, c in enumerate(numeric)}
-    sd = np.sqrt(np.maximum(np.diag(cov)[:k] / n, 0.0))
-    scales = {c: float(sd[i]) if sd[i] > 0 else 1.0 for i, c in enumerate(numeric)}
-    # Levels seen in the training rows; unseen ones get no column and no coefficient.
-    present = [i for i in range(k, k + len(levels)) if mom.s[i] > 0.5]
-    feat = list(range(k)) + present
-    d = np.array([1.0 / scales[numeric[i]] if i < k else 1.0 for i in feat])
-    y = len(mom.names) - 1
-    gram = cov[np.ix_(feat, feat)] * np.outer(d, d)
-    rhs = cov[feat, y] * d
-    theta = np.linalg.pinv(gram, rcond=rcond) @ rhs
-    coef = {c: float(theta[i]) for i, c in enumerate(numeric)}
-    level_coef = {}
-    for pos, i in enumerate(present):
-        level_coef[levels[i - k]] = float(theta[k + pos])
-    mean_y = float(mu[y] + shift[target])
-    intercept = mean_y - sum(level_coef[levels[i - k]] * mu[i] for i in present)
-    return LinearFit(list(numeric), means, scales, coef, level_coef, float(intercept))
+    """Minimum-norm least squares over the rows that ``cells`` sum up.
 
-
-def fit_all_rows(
-    frame: DataFrame, levels: Sequence[tuple[str, str]], rules: ModelRules = DEFAULT.model, target: str = "log_price"
-) -> LinearFit:
-    moms, _, shift = moment_sums(frame, rules.numeric_features, levels, target)
-    return solve(moms[0], rules.numeric_features, levels, shift, target, rules.pinv_rcond)
+    A numeric column that is constant in these rows gets scale 1 and
+    coefficient 0; a level without rows gets no coefficient.
+    """
+    numeric = list(rules.numeric_features)
+    k = len(numeric)
+    count = cells["n"].to_numpy(float)
+    n = count.sum()
+    sums = cells[[f"s_{i}" for i in range(k + 1)]].to_numpy(float)
+    mean = sums.sum(axis=0) / n
+    products = np.zeros((k + 1, k + 1))
+    for i in range(k + 1):
+        for j in range(i, k + 1):
+            products[i, j] = products[j, i] = cells[f"m_{i}_{j}"].sum()
+    products -= n * np.outer(mean, mean)
+    constant = np.array([cells[f"lo_{i}"].min() == cells[f"hi_{i}"].max() for i in range(k)])
+    deviation = np.sqrt(np.maximum(np.diag(products)[:k] / n, 0.0))
+    scale = np.where(constant | (deviation == 0), 1.0, deviation)
+    varying = np.flatnonzero(~constant)
+
+    # The category with the most levels is absorbed: its effects follow from the others'.
+    coded = {c: pd.factorize(cells[c], sort=True) for c in rules.categorical_features}
+    absorbed = max(coded, key=lambda c: len(coded[c][1]))
+    dense = [c for c in coded if c != absorbed]
+    marks = np.hstack([np.zeros((len(cells), 0)), *[np.eye(len(coded[c][1]))[coded[c][0]] for c in dense]])
+
+    # Sums of the design's columns per cell: z-scores, then indicators; the target is centred.
+    z = ((sums[:, :k] - np.outer(count, mean[:k])) / scale)[:, varying]
+    y = sums[:, k] - count * mean[k]
+    x = np.hstack([z, marks * count[:, None]])
+    gram = np.zeros((x.shape[1], x.shape[1]))
+    v = len(varying)
+    gram[:v, :v] = products[np.ix_(varying, varying)] / np.outer(scale[varying], scale[varying])
+    gram[:v, v:] = z.T @ marks
+    gram[v:, :v] = gram[:v, v:].T
+    gram[v:, v:] = marks.T @ (marks * count[:, None])
+    right = np.concatenate([products[varying, k] / scale[varying], marks.T @ y])
+
+    codes, names = coded[absorbed]
+    held = _level_sums(codes, len(names), np.column_stack([count, y, x]))
+    rows, level_y, level_x = held[:, 0], held[:, 1], held[:, 2:]
+    level_mean = level_x / rows[:, None]
+    within = gram - level_x.T @ level_mean
+    right = right - level_mean.T @ level_y
+
+    # Columns of unit length, so that a rare level counts as much as a common one.
+    share = marks.T @ count / n
+    length = np.sqrt(np.concatenate([np.full(v, n), np.maximum(n * share * (1 - share), 0.5)]))
+    values, vectors = np.linalg.eigh(within / np.outer(length, length))
+    kept = values > rules.pinv_rcond
+    basis = vectors / length[:, None]
+    theta = basis[:, kept] @ ((basis[:, kept].T @ right) / values[kept])
+    effects = level_y / rows - level_mean @ theta
+
+    # All solutions differ by these directions; the one without any part in them has the least norm.
+    free = np.hstack([
+        np.vstack([basis[:, ~kept], -level_mean @ basis[:, ~kept]]),
+        np.concatenate([np.zeros(len(theta)), np.ones(len(effects))])[:, None],
+    ])
+    free /= np.linalg.norm(free, axis=0)
+    solution = np.concatenate([theta, effects])
+    solution -= free @ np.linalg.lstsq(free, solution, rcond=None)[0]
+    theta, effects = solution[: len(theta)], solution[len(theta) :]
+
+    coef = dict.fromkeys(numeric, 0.0) | {numeric[i]: float(b) for i, b in zip(varying, theta)}
+    dense_levels = [(c, level) for c in dense for level in coded[c][1]]
+    level_coef = dict(zip(dense_levels, theta[v:].tolist())) | {(absorbed, a): float(b) for a, b in zip(names, effects)}
+    intercept = mean[k] + shift[target] - share @ theta[v:] - rows @ effects / n
+    return LinearFit(
+        numeric,
+        {c: float(mean[i] + shift[c]) for i, c in enumerate(numeric)},
+        {c: float(scale[i]) for i, c in enumerate(numeric)},
+        coef,
+        dict(sorted(level_coef.items())),
+        float(intercept),
+    )
 
 
 def fit_per_fold(
-    frame: DataFrame,
-    levels: Sequence[tuple[str, str]],
-    rules: ModelRules = DEFAULT.model,
-    target: str = "log_price",
-    fold_col: str = "fold",
+    frame: DataFrame, rules: ModelRules = DEFAULT.model, target: str = "log_price", fold_col: str = "fold"
 ) -> tuple[dict[int, LinearFit], LinearFit]:
     """Fits that each exclude one fold, plus the all-rows fit, from one pass of per-fold sums."""
-    moms, _, shift = moment_sums(frame, rules.numeric_features, levels, target, by=fold_col)
-    total = None
-    for mom in moms.values():
-        total = mom if total is None else total + mom
-    fits = {
-        int(f): solve(total - mom, rules.numeric_features, levels, shift, target, rules.pinv_rcond)
-        for f, mom in moms.items()
-    }
-    return fits, solve(total, rules.numeric_features, levels, shift, target, rules.pinv_rcond)
+    cells, shift = cell_sums(frame, rules, target, by=fold_col)
+    folds = sorted(cells["grp"].unique())
+    fits = {int(f): solve(cells[cells["grp"] != f], shift, rules, target) for f in folds}
+    return fits, solve(cells, shift, rules, target)
 
 
 def predict_by_fold(fits: dict[int, LinearFit], fold_col: str = "fold") -> Column:

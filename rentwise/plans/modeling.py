@@ -15,7 +15,7 @@ from .market import Market
 class ModelRun:
     """One modelling run over a market's cleaned listings.
 
-    The model rows feed the fill values, level discovery, two moment passes
+    The model rows feed the fill values, level discovery, the model's sums
     and every output, so they are checkpointed once (written to the
     session's checkpoint folder), which also cuts their lineage back to the
     raw scan; the median fills are a projection over the stored rows.
@@ -42,11 +42,11 @@ class ModelRun:
 
     @cached_property
     def levels(self) -> list[tuple[str, str]]:
-        return features.category_levels(self.frame, self.rules.categorical_features, self.rules.max_levels)
+        return features.category_levels(self.frame, self.rules.categorical_features)
 
     @cached_property
     def _fits(self):
-        return model.fit_per_fold(self.frame, self.levels, self.rules)
+        return model.fit_per_fold(self.frame, self.rules)
 
     @property
     def fold_fits(self) -> dict[int, model.LinearFit]:

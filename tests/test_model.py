@@ -79,8 +79,7 @@ def test_level_seen_in_one_fold_adds_nothing_there(spark):
         rows.append((f"u{i}", fold, 10 + (i % 7) * 0.1, *[float((i * (k + 3)) % 11) for k in range(6)], furn, "mid"))
     schema = "url string, fold int, log_price double, " + ", ".join(f"{c} double" for c in NUM) + ", furnishing string, tier string"
     df = spark.createDataFrame(rows, schema)
-    levels = [("furnishing", "a"), ("furnishing", "b"), ("furnishing", "rare"), ("tier", "mid")]
-    fits, _ = model.fit_per_fold(df, levels)
+    fits, _ = model.fit_per_fold(df)
     assert ("furnishing", "rare") not in fits[1].level_coef
     with_rare = df.filter(F.col("furnishing") == "rare").select(fits[1].predict().alias("p")).collect()
     as_if_unknown = (
@@ -96,3 +95,54 @@ def test_saved_model_reproduces_predictions(run, spark):
     b = run.frame.select("url", fit.predict().alias("p")).orderBy("url").collect()
     assert np.allclose([r["p"] for r in a], [r["p"] for r in b])
     assert set(fills) == set(NUM)
+
+
+SCHEMA = "url string, fold int, log_price double, " + ", ".join(f"{c} double" for c in NUM) + ", furnishing string, tier string"
+
+
+def test_more_than_a_thousand_levels_fit(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(4400):
+        x = rng.normal(size=6)
+        level = i % 1100
+        price = 10 + 0.3 * x[0] - 0.2 * x[4] + 0.001 * level
+        rows.append((f"u{i}", i // 1100 % 2, float(price), *map(float, x), f"kind {level}", ("mid", "budget")[i // 2200]))
+    df = spark.createDataFrame(rows, SCHEMA)
+    fits, full = model.fit_per_fold(df)
+    assert len([lv for lv in full.level_coef if lv[0] == "furnishing"]) == 1100
+    assert full.level_coef["furnishing", "kind 1099"] - full.level_coef["furnishing", "kind 99"] == pytest.approx(1.0)
+    got = df.select("log_price", full.predict().alias("all"), model.predict_by_fold(fits).alias("other")).toPandas()
+    assert np.allclose(got["all"], got.log_price) and np.allclose(got["other"], got.log_price)
+
+
+def test_rare_level_keeps_its_effect_beside_very_many_rows(spark):
+    rng = np.random.default_rng(5)
+    effect = {"a": 0.0, "b": 0.1, "rare": 0.5}
+    rows = []
+    for i in range(600):
+        x = rng.normal(size=6)
+        level = "rare" if i < 20 else "ab"[i % 2]
+        tier = ("mid", "budget", "premium")[i % 3]
+        price = 10 + 0.3 * x[0] + effect[level] + (0.2 if tier == "premium" else 0.0)
+        rows.append((f"u{i}", 0, float(price), *map(float, x), level, tier))
+    cells, shift = model.cell_sums(spark.createDataFrame(rows, SCHEMA))
+    many = cells["furnishing"] != "rare"
+    summed = [c for c in cells.columns if c == "n" or c[:2] in ("s_", "m_")]
+    cells[summed] = cells[summed].astype(float)
+    cells.loc[many, summed] *= 2e12 / 580
+    fit = model.solve(cells, shift)
+    assert fit.level_coef["furnishing", "rare"] - fit.level_coef["furnishing", "a"] == pytest.approx(0.5, abs=1e-6)
+    assert fit.level_coef["tier", "premium"] - fit.level_coef["tier", "mid"] == pytest.approx(0.2, abs=1e-6)
+
+
+def test_column_constant_in_the_training_folds_has_no_effect(spark):
+    rng = np.random.default_rng(7)
+    rows = []
+    for i in range(60):
+        x = [float(v) for v in rng.normal(size=6)]
+        x[3] = 0.1 if i % 2 else float(i)
+        rows.append((f"u{i}", i % 2, 10 + x[0], *x, "ab"[i % 3 == 0], "mid"))
+    fits, _ = model.fit_per_fold(spark.createDataFrame(rows, SCHEMA))
+    assert fits[0].scales[NUM[3]] == 1.0 and fits[0].coef[NUM[3]] == 0.0
+    assert fits[1].scales[NUM[3]] > 1.0
