@@ -80,8 +80,7 @@ class ScaleLimits:
     """Size bounds under which a lookup side is shipped whole to every task."""
 
     max_broadcast_stations: int = 50_000
-    max_broadcast_lookup_rows: int = 100_000
-    max_broadcast_keyed_rows: int = 1_000_000
+    max_broadcast_bytes: int = 256 * 1024 * 1024
     station_chunk_rows: int = 5_000
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, TierRules
 from ..functions.numeric import round_half_away, scaled_long
+from ..session import materialize
 from ..sources.lookups import broadcast_if_small
 from .ordering import dense_index
 
@@ -121,11 +122,8 @@ def flag_solo_localities(listings: DataFrame, out_col: str = "solo_locality") ->
     Counts per locality are aggregated map-side and joined back; the count
     table has one row per locality.
     """
-    counts = broadcast_if_small(
-        listings.filter(F.col("locality").isNotNull())
-        .groupBy("locality")
-        .agg(F.count(F.lit(1)).alias("_loc_n"))
-    )
+    named = listings.filter(F.col("locality").isNotNull())
+    counts = broadcast_if_small(materialize(named.groupBy("locality").agg(F.count(F.lit(1)).alias("_loc_n"))))
     return (
         listings.join(counts, "locality", "left")
         .withColumn(out_col, F.coalesce((F.col("_loc_n") == 1).cast("int"), F.lit(0)))

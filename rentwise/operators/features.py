@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ModelRules
 from ..functions.hashing import hash_fold
+from ..session import materialize as store
 from ..sources.lookups import broadcast_if_small
+from .medians import exact_medians
 from .ordering import value_at_positions, with_positions
 
 
@@ -30,7 +32,7 @@ def leave_one_out_median(
     pos = with_positions(valid, [F.col(value)], [key], "_loo_r", "_loo_n")
     a = F.floor(F.col("_loo_n") / 2)
     stats = broadcast_if_small(
-        value_at_positions(pos, value, {"_va": a, "_va1": a + 1, "_va2": a + 2}, [key], "_loo_r")
+        store(value_at_positions(pos, value, {"_va": a, "_va1": a + 1, "_va2": a + 2}, [key], "_loo_r"))
     )
     r, n = F.col("_loo_r"), F.col("_loo_n")
     a = F.floor(n / 2)
@@ -63,7 +65,7 @@ def model_frame(
     leave-one-out median is computed over all cleaned rows.  Rows with null
     price or area are dropped; ``log_price`` and ``log_area`` are ln(1 + x).
     Each numeric feature's nulls become the exact median of its non-null
-    values (one global aggregate); furnishing and tier nulls become
+    values; furnishing and tier nulls become
     ``unknown``.  Returns the frame and the fill values.  ``prepare`` may add
     row-level columns (folds, flags) first; ``materialize`` (for instance a
     checkpoint) then stores the unfilled rows once, since the fill values are
@@ -90,8 +92,8 @@ def model_frame(
     if materialize is not None:
         raw = materialize(raw)
     numeric = list(rules.numeric_features)
-    fills_row = raw.agg(*[F.median(c).alias(c) for c in numeric]).first()
-    fills = {c: fills_row[c] for c in numeric}
+    medians = exact_medians(raw, [], numeric).first()
+    fills = {c: medians[c] for c in numeric}
     extra = [c for c in raw.columns if c not in CARRIED and c not in numeric and c != "log_price"
              and c not in rules.categorical_features]
     filled = raw.select(

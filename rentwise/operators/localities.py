@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, TierRules
 from ..functions.numeric import exact_mean_half_even, round_half_even
+from .medians import exact_medians
 
 LOCALITY_COLUMNS = ["locality", "n_listings", "median_rent", "median_rent_per_sqft", "avg_metro_km", "tier"]
 
@@ -17,20 +18,17 @@ def locality_profile(listings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame
     Distances carry two decimals, so their mean is taken over exact integer
     hundredths and rounded half to even without float summation noise.
 
-    Exact medians use Spark's ``median`` aggregate, whose buffer keeps one
-    counter per distinct value and merges partial buffers from every map task,
-    so a very large locality costs memory in proportion to its distinct rents
-    (bounded by the whole-rupee price band), not to its rows.
+    Medians come from counts of equal values, so a very large locality is
+    spread over many tasks.
     """
-    return (
-        listings.filter(F.col("locality").isNotNull())
-        .groupBy(*by, "locality")
-        .agg(
-            F.count(F.lit(1)).alias("n_listings"),
-            F.median(F.col("price").cast("double")).alias("median_rent"),
-            F.median("rent_per_sqft").alias("median_rent_per_sqft"),
-            exact_mean_half_even(F.col("metro_km"), 2).alias("avg_metro_km"),
-        )
+    keys = [*by, "locality"]
+    named = listings.filter(F.col("locality").isNotNull())
+    totals = named.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_listings"), exact_mean_half_even(F.col("metro_km"), 2).alias("avg_metro_km")
+    )
+    medians = exact_medians(named, keys, ["price", "rent_per_sqft"])
+    return totals.join(medians, keys, "left").select(
+        *keys, "n_listings", F.col("price").alias("median_rent"), F.col("rent_per_sqft").alias("median_rent_per_sqft"), "avg_metro_km"
     )
 
 

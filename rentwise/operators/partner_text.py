@@ -52,3 +52,19 @@ def load_typed_listings(texts: DataFrame, key: str = "text_id") -> DataFrame:
         .when(F.col("location_exact") == "False", F.lit(False))
         .alias("location_exact"),
     )
+
+
+def partner_offers(texts: DataFrame) -> DataFrame:
+    """City, locality, monthly rent and area of each partner listing, the first text of every URL.
+
+    Staged numbers are taken as they are and free text is parsed; sale prices are left out.
+    """
+    fields = F.struct("city", "locality", "price", "area_sqft")
+    first = texts.groupBy("url").agg(F.min_by(fields, F.col("text_id")).alias("_t")).select("_t.*")
+    price, unit = parse_price(F.col("price"))
+    return first.filter(~unit.eqNullSafe("total")).select(
+        "city",
+        "locality",
+        F.coalesce(_truncated(F.col("price"), "bigint"), price.cast("bigint")).alias("price"),
+        F.coalesce(decimal_number(F.col("area_sqft")), parse_area(F.col("area_sqft"))).alias("area_sqft"),
+    )

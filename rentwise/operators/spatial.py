@@ -74,7 +74,7 @@ def nearest_station_km(
     kernel that compares every point with every station in NumPy, which is
     some fifty times faster than evaluating the haversine in a per-element
     SQL lambda.  Above the bound the stations stay in Spark: they are split
-    into chunks of bounded size, each chunk is broadcast as one array, each
+    into chunks of about equal, bounded size, each chunk is broadcast as one array, each
     point takes the least distance per chunk in a JVM lambda, and the least of
     the chunk minima wins.  The minimum is taken before rounding half to
     even; points without coordinates, or no usable station, give null.
@@ -92,7 +92,7 @@ def nearest_station_km(
         )
         result = points.withColumn("_d", kernel(F.col(lat), F.col(lng)))
     else:
-        chunks = math.ceil(n / limits.station_chunk_rows)
+        chunks = math.ceil(usable.count() / limits.station_chunk_rows)
         tagged = usable.withColumn("_chunk", F.pmod(F.xxhash64("lat", "lng"), F.lit(chunks)))
         result = points
         parts = []

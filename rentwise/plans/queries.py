@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import tidy_furnishing, tidy_locality
-from ..operators import analysis, cleaning, pricing, quality, spatial
-from ..session import output_path, scratch_path
+from ..operators import analysis, cleaning, pricing, quality, spatial, trends
+from ..operators.localities import LOCALITY_COLUMNS
+from ..operators.partner_text import partner_offers
+from ..session import materialize, output_path, scratch_path
+from ..sources.files import write_table
 from ..sources.lookups import broadcast_if_small
 from . import jobs
 from .market import Market
@@ -585,3 +588,61 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     from .refresh import end_to_end_refresh as refresh
 
     return refresh(Market(spark, data_dir), output_path(spark, data_dir, "refresh"))
+
+
+def clean_scraped_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean listings straight from saved pages; writes them, the raw listings and their localities."""
+    from .scraping import scrape_raw_listings as scrape
+
+    m = Market(spark, data_dir)
+    folder = scratch_path(spark, "scraped_market")
+    raw = jobs.write_and_read(scrape(m.table("listing_pages"), m.table("cities")), f"{folder}/raw_listings")
+    pages = raw.select("url", F.col("scrape_page").alias("page_id"), F.col("scraped_at").alias("fetched_at"))
+    m.use(deduped=raw)  # one row per URL already
+    listings = jobs.write_and_read(m.clean.join(pages, "url"), f"{folder}/listings")
+    jobs.run_localities(m.use(clean=listings), folder)
+    return listings.select(
+        "url", "page_id", "fetched_at", "city", "locality", "bhk", "price", "area_sqft", "floor", "floor_missing",
+        "furnishing", "lat", "lng", "location_exact", "rent_per_sqft", "metro_km",
+    )
+
+
+def locality_monthly_rent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median rent per sq ft of each locality and month, and its change from the month before."""
+    m = Market(spark, data_dir)
+    return trends.monthly_rent_trend(m.raw, m.settings.cleaning)
+
+
+def cross_source_rents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings and median rent per sq ft of each locality in the scrape and in the partner feed."""
+    m = Market(spark, data_dir)
+    partner = trends.priced_per_sqft(partner_offers(m.table("listing_texts")), m.settings.cleaning)
+    return trends.compare_sources(m.clean, partner)
+
+
+def station_catchment_rents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings within 1 km of each built station and their median rent per sq ft."""
+    from ..operators import geo
+
+    m = Market(spark, data_dir)
+    stations = materialize(geo.build_stations(geo.select_transit(m.table("map_elements"), m.table("cities"))))
+    return trends.station_catchments(stations, m.clean)
+
+
+def export_dashboard_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dashboard's four CSV data sets; one row per data set with its header and number of records."""
+    run = _run(spark, data_dir)
+    folder = output_path(spark, data_dir, "dashboard")
+    priced = run.priced()
+    tables = {
+        "dashboard_data": priced.select(*[c for c in priced.columns if c != "url"]),
+        "locality_ranking": analysis.locality_ranking(run.m.localities).select(*LOCALITY_COLUMNS, "psf_rank").orderBy("psf_rank"),
+        "coefficients": run.drivers().orderBy(F.abs("coef_log").desc(), "feature"),
+        "model_metrics": run.kpis(),
+    }
+    rows = []
+    for name, table in tables.items():
+        write_table(table, f"{folder}/{name}")
+        written = spark.read.options(header=True, escape='"', multiLine=True).csv(f"{folder}/{name}")
+        rows.append((name, ",".join(table.columns), written.count()))
+    return spark.createDataFrame(rows, "file string, header string, n_rows bigint")

@@ -1,4 +1,4 @@
-"""Small lookup tables shipped whole to every task, behind a size check."""
+"""Tables joined by broadcast while they are small."""
 
 from __future__ import annotations
 
@@ -8,27 +8,16 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT
 
 
-def small_lookup(df: DataFrame, max_rows: int = DEFAULT.limits.max_broadcast_lookup_rows) -> DataFrame:
-    """Broadcast ``df`` after checking that it has at most ``max_rows`` rows.
-
-    Lookups such as cities, line metadata, ward risk and risk levels are
-    curated tables of fixed size; the check turns a mistaken large input into
-    a clear error instead of an executor running out of memory.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"lookup has more than {max_rows} rows; join it without broadcasting")
-    return F.broadcast(df)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT.limits.max_broadcast_keyed_rows) -> DataFrame:
-    """Mark a per-key table (one row per locality, say) for broadcast when its row count is bounded.
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT.limits.max_broadcast_bytes) -> DataFrame:
+    """Mark a lookup or per-key table for broadcast when its size in bytes is bounded.
 
     Attaching per-locality values to listings with a shuffle join hashes
     every listing by locality, so one very large locality would land in a
     single task; broadcasting the small side keeps the listings where they
     are.  Above the bound the table is joined normally and Spark's adaptive
-    skew-join splitting handles hot keys.
+    skew-join splitting handles hot keys.  The size is that of the rows'
+    values as text, and at least 16 bytes a value.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    width = sum((F.greatest(F.lit(16), F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0))) for c in df.columns), F.lit(0))
+    size = df.agg(F.sum(width.cast("bigint"))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

@@ -3,11 +3,12 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from rentwise.config import ModelRules
 from rentwise.functions.text import decimal_number, tidy_locality
 from rentwise.operators.analysis import bedroom_mix, rent_by_furnishing
 from rentwise.operators.extract import extract_cards, jsonld_items
 from rentwise.operators.history import upsert_latest
-from rentwise.operators.model import Moments, solve
+from rentwise.operators.model import cell_sums, solve
 from rentwise.operators.pricing import error_by_segment, fold_error_spread
 from rentwise.session import OUTPUT_KEY, output_path
 from rentwise.streaming import jobs
@@ -59,11 +60,11 @@ def test_first_sighting_that_arrives_late_wins_after_a_stopped_batch(spark, tmp_
     assert [r.seq for r in jobs.first_seen(spark, *paths).collect()] == [5]
 
 
-def test_constant_column_has_scale_one_and_no_effect():
-    rng = np.random.default_rng(0)
-    x, y = rng.normal(size=500), np.full(500, 0.1)
-    columns = np.stack([x, y, 2 * x + 1], axis=1)
-    fit = solve(Moments(["x", "c", "t"], 500.0, columns.sum(axis=0), columns.T @ columns), ["x", "c"], [], {"x": 0.0, "c": 0.0, "t": 0.0}, "t")
+def test_constant_column_has_scale_one_and_no_effect(spark):
+    x = np.random.default_rng(0).normal(size=500)
+    rows = [(float(v), 0.1, "one", float(2 * v + 1)) for v in x]
+    rules = ModelRules(numeric_features=("x", "c"), categorical_features=("kind",))
+    fit = solve(*cell_sums(spark.createDataFrame(rows, "x double, c double, kind string, t double"), rules, "t"), rules, "t")
     assert fit.scales["c"] == 1.0 and fit.coef["c"] == 0.0
     assert np.isclose(fit.coef["x"] / fit.scales["x"], 2.0)
 
