@@ -15,6 +15,7 @@ from ..operators import analysis, cleaning, pricing, quality, spatial, trends
 from ..operators.localities import LOCALITY_COLUMNS
 from ..operators.partner_text import partner_offers
 from ..session import materialize, output_path, scratch_path
+from ..sources import storage
 from ..sources.files import write_table
 from ..sources.lookups import broadcast_if_small
 from . import jobs
@@ -304,7 +305,7 @@ def model_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persist the all-rows model as a table of fills, means, scales and coefficients."""
-    return jobs.write_and_read(_run(spark, data_dir).model_table(), scratch_path(spark, "model"))
+    return jobs.write_and_read(_run(spark, data_dir).model_table(), output_path(spark, data_dir, "model"))
 
 
 # ---------------------------------------------------------------- pages and partner feed
@@ -421,13 +422,12 @@ def write_geo_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fair rent and verdict for every deduplicated listing, scored with the saved model."""
+    """Fair rent and verdict for every deduplicated listing with the saved model, which is fitted only where none is stored."""
     from ..operators.scoring import score_listings
 
-    run = _run(spark, data_dir)
-    model_path = scratch_path(spark, "model")
-    stored = jobs.write_and_read(run.model_table(), model_path)
-    m = run.m
+    path = output_path(spark, data_dir, "model")
+    stored = spark.read.parquet(path) if storage.exists(spark, f"{path}/_SUCCESS") else save_model(spark, data_dir)
+    m = Market(spark, data_dir)
     return score_listings(m.deduped, stored.collect(), m.localities, m.stations, m.settings)
 
 

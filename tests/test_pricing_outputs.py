@@ -95,3 +95,20 @@ def test_scoring_covers_every_deduplicated_listing(run):
     no_price = scored[scored["price"].isna() | (scored["price"] == 0)]
     assert no_price["pct_error"].isna().all() and no_price["pricing_flag"].isna().all()
     assert (scored["fair_rent"] > 0).all()
+
+
+def test_scoring_uses_the_stored_model(spark, data_root, tmp_path):
+    from rentwise.plans import queries
+    from rentwise.session import OUTPUT_KEY, output_path
+
+    folder = os.path.join(data_root, "sf0.001")
+    spark.conf.set(OUTPUT_KEY, str(tmp_path))
+    try:
+        model = queries.save_model(spark, folder).toPandas()
+        model["coef_log"] = [10.0 if f == "intercept" else 0.0 for f in model.feature]
+        schema = "feature string, fill double, mean double, scale double, coef_log double"
+        spark.createDataFrame(model, schema).write.mode("overwrite").parquet(output_path(spark, folder, "model"))
+        fair = queries.score_new_listings(spark, folder).select("fair_rent").distinct().collect()
+        assert {r["fair_rent"] for r in fair} <= {None, 22025}  # e ** 10 - 1
+    finally:
+        spark.conf.unset(OUTPUT_KEY)
