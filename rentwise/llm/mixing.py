@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ordering import running_total
 from ..session import materialize
+from ..sources.lookups import broadcast_if_small
 from .tables import whole_text, word_count
 
 
@@ -61,6 +62,11 @@ def source_targets(sizes: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
     return table.select("source", "source_size", target.alias("target"))
 
 
+def _with_source_values(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Attach one row of values per source, leaving the rows of a large source spread out as they are."""
+    return rows.join(broadcast_if_small(materialize(values)), "_source")
+
+
 def plan_mix(
     docs: DataFrame,
     rules: MixRules = MixRules(),
@@ -90,7 +96,7 @@ def plan_mix(
     chance = F.xxhash64(F.col("doc_id"), F.lit(rules.seed)).bitwiseAND((1 << 52) - 1) / float(1 << 52)
     share = F.greatest(F.col("_expected") - F.col("copies"), F.lit(1e-9))
     rows = (
-        rows.join(targets.join(liked, "_source"), "_source")
+        _with_source_values(rows, targets.join(liked, "_source"))
         .withColumn("_expected", F.least(expected, F.lit(float(rules.max_copies))))
         .withColumn("copies", F.floor("_expected"))
         .withColumn("_rank", (chance / (1 - chance)) / (share / (1 - share)))
@@ -110,12 +116,12 @@ def _draw(rows: DataFrame, max_copies: int) -> DataFrame:
     """
     lacks = rows.groupBy("_source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("_lack"))
     free = ~F.col("_drawn") & (F.col("copies") < max_copies) & (F.col("size") > 0) & (F.col("size") <= F.col("_lack"))
-    rows = rows.join(lacks, "_source").withColumn("_fits", F.when(free, F.col("size")).otherwise(0))
+    rows = _with_source_values(rows, lacks).withColumn("_fits", F.when(free, F.col("size")).otherwise(0))
     rows = running_total(rows, ["_source", "_rank", "doc_id"], "_fits", "_sum")
     starts = rows.groupBy("_source").agg(F.min(F.col("_sum") - F.col("_fits")).alias("_start"))
     drawn = (F.col("_fits") > 0) & (F.col("_sum") - F.col("_start") <= F.col("_lack"))
     return (
-        rows.join(starts, "_source")
+        _with_source_values(rows, starts)
         .withColumn("copies", F.col("copies") + drawn.cast("long"))
         .withColumn("_drawn", F.col("_drawn") | drawn)
         .drop("_lack", "_fits", "_sum", "_start")
