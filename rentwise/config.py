@@ -81,7 +81,6 @@ class ScaleLimits:
 
     max_broadcast_stations: int = 50_000
     max_broadcast_bytes: int = 256 * 1024 * 1024
-    station_chunk_rows: int = 5_000
 
 
 @dataclass(frozen=True)

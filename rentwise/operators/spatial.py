@@ -2,29 +2,15 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ScaleLimits
-from ..functions.geo import haversine_km
 from ..functions.numeric import round_half_even
 from ..sources.tables import usable_stations
-
-
-def _station_array(stations: DataFrame) -> DataFrame:
-    return stations.agg(
-        F.collect_list(F.struct(F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))).alias("_st")
-    )
-
-
-def _min_distance(lat: str, lng: str):
-    return F.array_min(
-        F.transform("_st", lambda s: haversine_km(F.col(lat), F.col(lng), s["s_lat"], s["s_lng"]))
-    )
+from .neighbours import nearest_neighbours
 
 
 def _vectorised_nearest(st_lat: np.ndarray, st_lng: np.ndarray, cell_budget: int = 2_000_000):
@@ -68,15 +54,10 @@ def nearest_station_km(
 ) -> DataFrame:
     """Add the least haversine distance from (lat, lng) to any usable station.
 
-    Stations are a small lookup table, so listings are never shuffled: the
-    distance is computed map-side.  Up to ``max_broadcast_stations`` usable
-    stations (a checked bound) are shipped with a vectorised Arrow-batched
-    kernel that compares every point with every station in NumPy, which is
-    some fifty times faster than evaluating the haversine in a per-element
-    SQL lambda.  Above the bound the stations stay in Spark: they are split
-    into chunks of about equal, bounded size, each chunk is broadcast as one array, each
-    point takes the least distance per chunk in a JVM lambda, and the least of
-    the chunk minima wins.  The minimum is taken before rounding half to
+    Up to ``max_broadcast_stations`` usable stations are shipped to the
+    listings with a NumPy kernel, so no listing is shuffled.  More than that
+    stay in Spark, where each position is compared only with the stations of
+    the grid cells around it.  The minimum is taken before rounding half to
     even; points without coordinates, or no usable station, give null.
     """
     usable = usable_stations(stations).select("lat", "lng")
@@ -92,14 +73,9 @@ def nearest_station_km(
         )
         result = points.withColumn("_d", kernel(F.col(lat), F.col(lng)))
     else:
-        chunks = math.ceil(usable.count() / limits.station_chunk_rows)
-        tagged = usable.withColumn("_chunk", F.pmod(F.xxhash64("lat", "lng"), F.lit(chunks)))
-        result = points
-        parts = []
-        for k in range(chunks):
-            arr = _station_array(tagged.filter(F.col("_chunk") == k))
-            result = result.crossJoin(F.broadcast(arr)).withColumn(f"_d{k}", _min_distance(lat, lng)).drop("_st")
-            parts.append(F.col(f"_d{k}"))
-        result = result.withColumn("_d", F.least(*parts)).drop(*[f"_d{k}" for k in range(chunks)])
+        placed = points.filter(~missing).select(F.col(lat).alias("lat"), F.col(lng).alias("lng"))
+        found = nearest_neighbours(placed, usable.withColumn("item", F.lit(0)), 1)
+        found = found.select(F.col("lat").alias("_lat"), F.col("lng").alias("_lng"), F.col("distance_km").alias("_d"))
+        result = points.join(found, (F.col(lat) == F.col("_lat")) & (F.col(lng) == F.col("_lng")), "left").drop("_lat", "_lng")
     value = round_half_even(F.col("_d"), decimals) if decimals is not None else F.col("_d")
     return result.withColumn(out_col, F.when(missing, null_dist).otherwise(value)).drop("_d")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, CleaningRules
+from ..functions.dates import utc_month
 from ..functions.geo import EARTH_RADIUS_KM, haversine_km
 from ..functions.text import tidy_locality
 from ..sources.lookups import broadcast_if_small
@@ -24,9 +25,8 @@ def monthly_rent_trend(raw: DataFrame, rules: CleaningRules = DEFAULT.cleaning)
 
     A URL counts once a month, by its latest sighting; copies of a row change nothing.
     """
-    zone = F.current_timezone()
     rows = priced_per_sqft(raw.select("url", "seq", "scraped_at", "city", "locality", "price", "area_sqft"), rules)
-    month = F.trunc(F.to_date(F.convert_timezone(zone, F.lit("UTC"), F.col("scraped_at").cast("timestamp_ntz"))), "month")
+    month = utc_month(F.col("scraped_at"))
     latest = (
         rows.groupBy("url", month.alias("month"))
         .agg(F.max_by(F.struct("city", "locality", "rent_per_sqft"), F.struct("scraped_at", "seq")).alias("_r"))

@@ -646,3 +646,32 @@ def export_dashboard_files(spark: SparkSession, data_dir: str) -> DataFrame:
         written = spark.read.options(header=True, escape='"', multiLine=True).csv(f"{folder}/{name}")
         rows.append((name, ",".join(table.columns), written.count()))
     return spark.createDataFrame(rows, "file string, header string, n_rows bigint")
+
+
+def listing_wards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ward, administrative zone and flood risk of every clean listing by ward boundary; writes the table."""
+    from ..operators.ward_places import place_in_wards
+    from .geo_jobs import GeoTables
+
+    m = Market(spark, data_dir)
+    zone = F.try_element_at("properties", F.lit("zone")).alias("zone")
+    zones = m.table("ward_features").select("pos", zone).dropDuplicates(["pos"])
+    wards = GeoTables(m).wards().dropDuplicates(["pos"]).join(zones, "pos")
+    return jobs.write_and_read(place_in_wards(m.clean, wards), scratch_path(spark, "listing_wards"))
+
+
+def manual_pricing_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest flats with as many bedrooms for every listing that a person must price."""
+    from ..operators.comparables import comparables
+
+    run = _run(spark, data_dir)
+    routes = pricing.pricing_triage(run.priced(), run.m.localities, run.m.settings.triage)
+    return comparables(routes.filter(F.col("route") == "manual"), run.m.clean)
+
+
+def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the rent model on each month's listings when fitted on earlier months alone."""
+    from ..operators.backtest import monthly_backtest as backtest
+
+    m = Market(spark, data_dir)
+    return backtest(m.clean, m.settings)

@@ -63,7 +63,7 @@ def test_nearest_station_chunked_path_agrees(spark):
     pts = raw_rows(spark, [{"lat": 18.0 + i * 0.01, "lng": 73.0 + i * 0.02} for i in range(20)])
     st = stations(spark, [(18.05 + i * 0.003, 73.1 + i * 0.001) for i in range(30)])
     whole = spatial.nearest_station_km(pts, st).orderBy("seq").collect()
-    small = ScaleLimits(max_broadcast_stations=5, station_chunk_rows=4)
+    small = ScaleLimits(max_broadcast_stations=5)
     chunked = spatial.nearest_station_km(pts, st, limits=small).orderBy("seq").collect()
     assert [r["metro_km"] for r in whole] == [r["metro_km"] for r in chunked]
 
