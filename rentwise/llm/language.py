@@ -7,6 +7,10 @@ matrix (Nyström), and one ridge regression per language is solved over the
 landmark coordinates.  Because the kernel is an inner product of presence
 vectors, landmarks and regressions fold into one matrix, and a batch of texts
 is scored by a single matrix product.
+
+A long text would hold almost every hashed n-gram, whatever its language.  It
+is therefore read in pieces of bounded length, and its vector is the mean of
+theirs, which makes its score the mean of the pieces' scores.
 """
 
 from __future__ import annotations
@@ -28,12 +32,16 @@ _ODD = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageRules:
-    """``max_training_rows`` bounds the labelled rows that one fitting task reads."""
+    """``max_training_rows`` bounds the labelled rows that one fitting task reads.
+
+    Texts of more than ``piece_bytes`` are read in equal pieces of at most that length.
+    """
 
     max_training_rows: int = 3_000
     landmarks: int = 400
     orders: tuple[int, ...] = (1, 2, 3, 4)
     feature_bits: int = 13
+    piece_bytes: int = 16_000
     ridge: float = 1e-3
     sharpness: float = 8.0
 
@@ -45,7 +53,7 @@ class LanguageModel:
 
 
 def _presence(data: np.ndarray, offsets: np.ndarray, rules: LanguageRules) -> np.ndarray:
-    """One row per text: 1 for each hashed n-gram that occurs, scaled to unit length."""
+    """One row per piece: 1 for each hashed n-gram that occurs, scaled to unit length."""
     data = _LOWER[data].astype(np.uint32)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     found = np.zeros((len(offsets) - 1, 1 << rules.feature_bits), dtype=np.float32)
@@ -62,11 +70,27 @@ def _presence(data: np.ndarray, offsets: np.ndarray, rules: LanguageRules) -> np
     return found / np.maximum(norm, 1)
 
 
+def _mean_presence(data: np.ndarray, offsets: np.ndarray, rules: LanguageRules) -> np.ndarray:
+    """One row per text: the mean of its pieces' rows, some pieces at a time."""
+    lengths = np.diff(offsets)
+    pieces = np.maximum(1, -(-lengths // rules.piece_bytes))
+    text = np.repeat(np.arange(len(lengths)), pieces)
+    nth = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    cuts = np.append(offsets[text] + nth * lengths[text] // pieces[text], offsets[-1])
+    mean = np.zeros((len(lengths), 1 << rules.feature_bits), dtype=np.float32)
+    for start in range(0, len(text), 256):
+        part, owner = cuts[start : start + 257], text[start : start + 256]
+        found = _presence(data[part[0] : part[-1]], part - part[0], rules)
+        firsts = np.flatnonzero(np.diff(owner, prepend=-1))
+        mean[owner[firsts]] += np.add.reduceat(found, firsts, axis=0)
+    return mean / pieces[:, None].astype(np.float32)
+
+
 def _presence_batches(texts: pa.Array, rules: LanguageRules) -> Iterator[tuple[int, np.ndarray]]:
     for first, data, offsets in text_slices(texts, 500_000):
         for start in range(0, len(offsets) - 1, 256):
             part = offsets[start : start + 257]
-            yield first + start, _presence(data[part[0] : part[-1]], part - part[0], rules)
+            yield first + start, _mean_presence(data[part[0] : part[-1]], part - part[0], rules)
 
 
 def fit_language(labelled: DataFrame, rules: LanguageRules = LanguageRules()) -> LanguageModel:

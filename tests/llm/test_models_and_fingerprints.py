@@ -44,6 +44,17 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert right > 0.97
 
 
+def test_very_long_texts_keep_their_language(spark):
+    # Invented languages: the same letters, each with words of its own.
+    rng = random.Random(5)
+    words = {lang: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 8))) for _ in range(3_000)] for lang in ("xa", "xb", "xc")}
+    rows = [(k, " ".join(rng.choices(words[lang], k=200)), lang) for k, lang in enumerate([*words] * 60)]
+    model = fit_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    long_texts = [(k, " ".join(rng.choices(words[lang], k=500_000)), lang) for k, lang in enumerate(words)]
+    found = identify_language(spark.createDataFrame(long_texts, "doc_id long, text string, lang string"), model)
+    assert [(r.lang, r.language.lang) for r in found.collect()] == [(lang, lang) for lang in words]
+
+
 def test_texts_without_letters_are_undetermined(spark):
     docs = documents(spark, ["the cat", "123 !?", None, ""]).withColumn("lang", F.when(F.col("doc_id") < 9, "en"))
     found = identify_language(docs, fit_language(docs)).orderBy("doc_id").select("language.*").collect()
