@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import bounded_sample
+from .tables import sample_of_each
 from .wordhash import _LOWER, text_slices
 
 UNDETERMINED = "und"
@@ -96,12 +96,13 @@ def _presence_batches(texts: pa.Array, rules: LanguageRules) -> Iterator[tuple[i
 def fit_language(labelled: DataFrame, rules: LanguageRules = LanguageRules()) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang); rows without text or language are ignored.
 
-    One task fits on at most about ``max_training_rows`` rows; the matrix that
-    comes back has one column per language.  Without usable rows the model
+    One task fits on at most about ``max_training_rows`` rows, some of every
+    language; the matrix that comes back has one column per language.  Without usable rows the model
     knows no language, and every text is undetermined.
     """
     usable = F.col("lang").isNotNull() & has_letter(F.col("text"))
-    rows = bounded_sample(labelled.where(usable).select("doc_id", "text", "lang"), "doc_id", rules.max_training_rows)
+    usable_rows = labelled.where(usable).select("doc_id", "text", "lang")
+    rows = sample_of_each(usable_rows, ["doc_id", "text"], "lang", rules.max_training_rows)
     place = F.xxhash64("doc_id", F.lit("landmark")).alias("place")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +115,9 @@ def fit_language(labelled: DataFrame, rules: LanguageRules = LanguageRules()) ->
         known = sorted(set(languages))
         x = np.concatenate(vectors).astype(np.float64)
         target = np.where(np.array(languages)[:, None] == np.array(known)[None, :], 1.0, -1.0)
-        marks = x[: rules.landmarks]
+        # Languages take turns as landmarks, so that a rare one has some too.
+        turn = np.where(target > 0, np.cumsum(target > 0, axis=0), 0).max(axis=1)
+        marks = x[np.argsort(turn, kind="stable")[: max(rules.landmarks, len(known))]]
         size, vector = np.linalg.eigh(marks @ marks.T)
         kept = size > size[-1] * 1e-9
         to_coordinates = marks.T @ (vector[:, kept] / np.sqrt(size[kept]))

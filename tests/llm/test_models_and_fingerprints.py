@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from rentwise.llm.fingerprints import chunk_sets, compare_with_edits, containment, fingerprint_documents, from_text, half_replaced, to_text
-from rentwise.llm.language import fit_language, identify_language
+from rentwise.llm.language import LanguageRules, fit_language, identify_language
 from rentwise.llm.queries import document_languages, toxicity_scores
 from rentwise.llm.tables import is_held_out
 from rentwise.llm.toxicity import drop_toxic, fit_toxicity, toxicity_score
@@ -55,6 +55,18 @@ def test_very_long_texts_keep_their_language(spark):
     assert [(r.lang, r.language.lang) for r in found.collect()] == [(lang, lang) for lang in words]
 
 
+def test_rare_languages_are_learned_from_a_bounded_sample(spark):
+    # Invented languages, each with words of its own: two common ones and five with 8 rows in 4,040.
+    rng = random.Random(6)
+    langs = ["ca", "cb"] * 2_000 + ["ra", "rb", "rc", "rd", "re"] * 8
+    words = {lang: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 8))) for _ in range(100)] for lang in sorted(set(langs))}
+    schema = "doc_id long, text string, lang string"
+    rows = [(k, " ".join(rng.choices(words[lang], k=60)), lang) for k, lang in enumerate(langs)]
+    model = fit_language(spark.createDataFrame(rows, schema), LanguageRules(max_training_rows=300))
+    new = spark.createDataFrame([(k, " ".join(rng.choices(words[lang], k=60)), lang) for k, lang in enumerate(words)], schema)
+    assert {r.lang: r.language.lang for r in identify_language(new, model).collect()} == {lang: lang for lang in words}
+
+
 def test_texts_without_letters_are_undetermined(spark):
     docs = documents(spark, ["the cat", "123 !?", None, ""]).withColumn("lang", F.when(F.col("doc_id") < 9, "en"))
     found = identify_language(docs, fit_language(docs)).orderBy("doc_id").select("language.*").collect()
