@@ -108,21 +108,22 @@ def scan_secrets(docs: DataFrame, ledger_dir: str, rules: tuple[SecretRule, ...]
     run again.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", whole_text().alias("text"))
+    holder = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("holder")
+    texts = docs.select("doc_id", holder, whole_text().alias("text"))
     texts = texts.withColumn("blob", F.unhex(F.sha2(F.col("text").cast("binary"), 256)))
-    paths = materialize(texts.select("doc_id", "blob"))
+    paths = materialize(texts.select("doc_id", "holder", "blob"))
     names = F.array(*[F.lit(r.name) for r in rules])
     seen = read_ledger(spark, ledger_dir).groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
     unseen = (
         paths.groupBy("blob")
-        .agg(F.min("doc_id").alias("doc_id"))
+        .agg(F.min("holder").alias("holder"))
         .join(seen, "blob", "left")
-        .select("doc_id", "blob", F.array_except(names, F.coalesce("seen", F.array().cast("array<string>"))).alias("rules"))
+        .select("holder", "blob", F.array_except(names, F.coalesce("seen", F.array().cast("array<string>"))).alias("rules"))
         .where(F.size("rules") > 0)
     )
     unseen = materialize(unseen)
-    holder = unseen.toDF("_holder", "_blob", "rules")
-    held = texts.join(holder, F.col("doc_id").eqNullSafe(F.col("_holder")) & (F.col("blob") == F.col("_blob")))
+    # A repeated row holds its content more than once; one of them is scanned.
+    held = texts.join(unseen, ["holder", "blob"]).dropDuplicates(["holder", "blob"])
     scanned = _scan(held.select("blob", "rules", "text"), rules)
     none = F.array().cast("array<struct<rule: string, start: bigint, end: bigint>>")
     unseen.join(scanned, "blob", "left").select("blob", "rules", F.coalesce("spans", none).alias("spans")).write.mode(
