@@ -48,10 +48,10 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )
 
-# Private key blocks, and user names with passwords in addresses.
+# Private key blocks, and passwords in addresses, with or without a user name.
 MORE_RULES = (
     SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
-    SecretRule("url_password", r"[a-z]{2,10}://[A-Za-z0-9_.-]{1,64}:[^\s:@/]{3,64}@"),
+    SecretRule("url_password", r"[a-z]{2,10}://[A-Za-z0-9_.-]*:[^\s:@/]{3,}@", version=2),
 )
 
 
