@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .components import connected_components
-from .tables import whole_text
+from .tables import row_key, whole_text
 from .wordhash import SPACED, mix, shingle_hashes, text_slices, word_hashes
 
 
@@ -397,7 +397,19 @@ def near_duplicate_groups(docs: DataFrame, rules: JaccardRules = JaccardRules())
 
 
 def drop_near_copies(docs: DataFrame, rules: JaccardRules = JaccardRules()) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest doc_id."""
-    groups = near_duplicate_groups(docs, rules)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` with one row of each group: the one with the smallest doc_id.
+
+    Rows without a doc_id stay only where no other row of the group has one.
+    Of different texts with the same doc_id, each is judged by its own group.
+    Null and empty texts all stay.
+    """
+    keyed = docs.withColumn("_row", row_key())
+    groups = near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text"), rules).where("size > 0")
+    rows = groups.groupBy(F.col("doc_id").alias("_row")).agg(
+        F.first(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count(F.lit(1)).alias("copies")
+    )
+    # Only repeated rows are shuffled to leave one of them; all other rows that stay are passed on.
+    marked = materialize(rows.where("not stays or copies > 1").select("_row", "stays"))
+    single = keyed.join(marked, "_row", "left_anti")
+    repeated = keyed.join(marked.where("stays"), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionByName(repeated).select(*docs.columns)

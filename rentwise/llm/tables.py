@@ -18,6 +18,14 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def row_key() -> Column:
+    """Tells documents apart where doc_ids repeat or are missing, by a 64-bit hash of the text.
+
+    Keys are ordered by doc_id, those without one last, and compare missing ids as equal.
+    """
+    return F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64(whole_text()).alias("text_hash"))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; every other letter keeps its case."""
     return F.translate(text, UPPER, UPPER.lower())

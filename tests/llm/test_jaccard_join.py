@@ -49,6 +49,17 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5]
 
 
+def test_the_row_that_stays_with_repeated_and_missing_ids(spark):
+    rows = [
+        (1, "a b c d e f"), (1, "a b c d e f"), (1, "A b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"),
+        (2, "q r s t u v"), (None, "k l m n o p"), (None, "K l m n o p"), (None, "k l m n o p"), (None, None), (3, ""),
+    ]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in kept) == [
+        (0, ""), (0, "k l m n o p"), (1, "a b c d e f"), (2, "q r s t u v"), (3, "")
+    ]
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
