@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from . import exact_dedup, fingerprints, jaccard_join, language, licenses, mixing, packing, secrets, toxicity, warc
-from .tables import is_held_out, read_table
+from .tables import is_held_out, read_table, row_key
 
 
 def tokenizer_path() -> str:
@@ -42,14 +42,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licenses that each document cites or quotes, and where the citations stand."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    blocks = licenses.find_license_blocks(documents)
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", row_key().alias("row"))
+    blocks = licenses.find_license_blocks(documents.select(F.col("row").alias("doc_id"), "text"))
+    # Repeated rows find the same blocks again.
+    blocks = blocks.withColumnRenamed("doc_id", "row").dropDuplicates(["row", "label", "exact", "first_word"])
     cited = F.col("exact")
 
     def listed(label: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(label)), ",")
 
-    found = blocks.groupBy("doc_id").agg(
+    found = blocks.groupBy("row").agg(
         F.count_if(cited).alias("n_base"),
         F.min(F.when(cited, F.col("first_word"))).alias("first_word"),
         F.max(F.when(cited, F.col("first_word"))).alias("last_word"),
@@ -57,8 +59,8 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("label")).alias("labels"),
         F.max("containment").alias("score"),
     )
-    words = documents.select("doc_id", F.size(licenses.license_words()).cast("long").alias("n_words"))
-    return words.join(found, "doc_id", "left").na.fill({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
+    words = documents.select("row", "doc_id", F.size(licenses.license_words()).cast("long").alias("n_words"))
+    return words.join(found, "row", "left").drop("row").na.fill({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
