@@ -132,33 +132,44 @@ def fingerprint_documents(docs: DataFrame, rules: ChunkRules = ChunkRules()) ->
 def with_next_text(docs: DataFrame, partitions: int) -> DataFrame:
     """Deal documents into ranges of doc_id, each closed by the first document of the next range.
 
+    Documents without a doc_id come last, in order of a hash of their text.
+
     Returns (range, ahead, doc_id, text), sorted within partitions, so that in
     every range each row but the last is followed by its successor.  The last
     range is closed by the very first document.  Texts are shuffled once.
     """
     shares = [k / partitions for k in range(partitions)]
-    kept = docs.where(F.col("doc_id").isNotNull()).select("doc_id", whole_text().alias("text"))
-    found = kept.agg(F.min("doc_id").alias("low"), F.percentile_approx("doc_id", shares, 100 * partitions).alias("cuts"))
-    low, cuts = found.first()
-    starts = np.array(sorted({low, *cuts}) if cuts else [], dtype=np.int64)
+    # 52 bits of the hash, which percentiles return exactly.
+    order = F.coalesce(F.col("doc_id").cast("long"), F.shiftright(F.xxhash64(whole_text()), 12)).alias("order")
+    placed = docs.select("doc_id", F.col("doc_id").isNull().alias("missing"), order, whole_text().alias("text"))
+    found = placed.groupBy("missing").agg(
+        F.min("order").alias("low"), F.percentile_approx("order", shares, 100 * partitions).alias("cuts")
+    )
+    cuts = {r.missing: sorted({r.low, *r.cuts}) for r in found.collect()}
+    known, unknown = (np.array(cuts.get(missing, []), dtype=np.int64) for missing in (False, True))
+    starts = np.concatenate([known, unknown])
 
     @F.arrow_udf("array<int>")
-    def ranges(ids: pa.Array) -> pa.Array:
+    def ranges(missing: pa.Array, order: pa.Array) -> pa.Array:
         """The document's range, and for the first of a range, the range before as -1 - range."""
-        own = np.searchsorted(starts, ids.to_numpy(), side="right") - 1
-        first = starts[own] == ids.to_numpy()
+        value = order.to_numpy()
+        last = len(known) + np.searchsorted(unknown, value, side="right")
+        own = np.where(missing.to_numpy(zero_copy_only=False), last, np.searchsorted(known, value, side="right")) - 1
+        first = starts[own] == value
         return pa.array([[k, -1 - (k - 1) % len(starts)] if f else [k] for k, f in zip(own.tolist(), first)], pa.list_(pa.int32()))
 
-    dealt = kept.withColumn("place", F.explode(ranges("doc_id")))
+    dealt = placed.withColumn("place", F.explode(ranges("missing", "order")))
     return (
         dealt.select(
             F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place")).alias("range"),
             (F.col("place") < 0).alias("ahead"),
+            "order",
             "doc_id",
             "text",
         )
         .repartition(partitions, "range")
-        .sortWithinPartitions("range", "ahead", "doc_id", "text")
+        .sortWithinPartitions("range", "ahead", "order", "text")
+        .drop("order")
     )
 
 
@@ -178,8 +189,7 @@ def compare_with_edits(docs: DataFrame, partitions: int, rules: ChunkRules = Chu
     """How fingerprints respond to a heavy edit: each text against itself with half of it replaced.
 
     The replacement comes from the next document in order of doc_id, which is
-    also compared as a whole.  Rows without a doc_id have no place in that
-    order and are left out.
+    also compared as a whole.  Rows without a doc_id come last in that order.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -102,5 +102,16 @@ def test_edits_use_the_next_document(spark, partitions):
         assert row.fingerprint == own[k + 1] and 0 <= row.near_next <= 1 and 0 <= row.near_edited <= 1
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_documents_without_an_id_are_compared_last(spark, partitions):
+    docs = documents(spark, [f"text number {k} " * 9 for k in range(12)])
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") <= 5, F.col("doc_id")))
+    by_hash = [r.text for r in docs.where("doc_id is null").orderBy(F.xxhash64("text")).collect()]
+    order = [r.text for r in docs.where("doc_id is not null").orderBy("doc_id").collect()] + by_hash
+    want = [hashlib.sha256(half_replaced(a, b).encode()).hexdigest() for a, b in zip(order, order[1:] + order[:1])]
+    found = compare_with_edits(docs, partitions).collect()
+    assert sorted(r.edited_sha256 for r in found) == sorted(want) and sum(r.doc_id is None for r in found) == 7
+
+
 def test_fingerprints_of_an_empty_table(spark):
     assert compare_with_edits(spark.createDataFrame([], SCHEMA), 4).count() == 0
