@@ -8,7 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import exact_dedup, fingerprints, jaccard_join, language, licenses, mixing, packing, secrets, toxicity, warc
+from . import (
+    exact_dedup,
+    fingerprints,
+    impact_index,
+    jaccard_join,
+    language,
+    licenses,
+    mixing,
+    packing,
+    secrets,
+    toxicity,
+    warc,
+)
 from .tables import is_held_out, read_table, row_key
 
 
@@ -128,3 +140,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_language(documents.where(~held_out))
     found = language.identify_language(documents.drop("lang"), model)
     return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches, by inner product, of every fiftieth embedding."""
+    vectors = impact_index.integer_vectors(read_table(spark, data_dir, "embeddings"), "embedding")
+    return impact_index.search(impact_index.build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0))

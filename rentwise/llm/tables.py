@@ -73,3 +73,18 @@ def sample_of_each(df: DataFrame, keys: list[str], kind: str, max_rows: int) ->
         limits.append((k[kind], max(k.first, int(span * min(1, wanted / k.rows)))))
     table = df.sparkSession.createDataFrame(limits, f"{kind} {df.schema[kind].dataType.simpleString()}, _limit long")
     return df.join(F.broadcast(table), kind).where(place <= F.col("_limit")).select(*df.columns)
+
+
+def attach(rows: DataFrame, values: DataFrame, key: str, share: int = 1000) -> DataFrame:
+    """Inner join of stored ``rows`` with one row of ``values`` per ``key``, leaving common keys spread out.
+
+    A key that holds more than one in ``share`` rows would gather them all in
+    one task.  There are fewer than ``share`` such keys, so their values go to every
+    task instead; all other keys are shuffled.
+    """
+    most = rows.count() // share
+    common = rows.groupBy(key).count().where((F.col("count") > most) & F.col(key).isNotNull()).select(key)
+    common = F.broadcast(rows.sparkSession.createDataFrame(common.collect(), common.schema))
+    known = F.broadcast(values.join(common, key, "left_semi"))
+    others = rows.join(common, key, "left_anti").join(values.join(common, key, "left_anti"), key)
+    return rows.join(known, key).unionByName(others)
