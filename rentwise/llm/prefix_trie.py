@@ -75,54 +75,60 @@ def _jumped(chain: DataFrame, values: list[str]) -> DataFrame:
     ``chain`` has node, parent, kid and values.  Returns them with ``kid`` at the end of the chain,
     ``length``, and values summed over the nodes passed.
     """
-    active, finished = chain.withColumn("length", F.lit(1).cast("long")), []
     summed = [*values, "length"]
+    chain = chain.withColumn("length", F.lit(1).cast("long")).withColumn("arrived", F.lit(False))
     while True:
-        reached = reduce(DataFrame.unionByName, [active, *finished])
-        onward = reached.select(F.col("node").alias("kid"), F.col("kid").alias("further"), *[F.col(v).alias(f"{v}_on") for v in summed])
-        stepped = materialize(active.join(onward, "kid", "left"))
-        finished.append(stepped.where("further is null").select(*active.columns))
-        active = stepped.where("further is not null").select(
-            "node", "parent", F.col("further").alias("kid"), *[(F.col(v) + F.col(f"{v}_on")).alias(v) for v in summed]
+        onward = chain.select(F.col("node").alias("kid"), F.col("kid").alias("further"), *[F.col(v).alias(f"{v}_on") for v in summed])
+        jumped = chain.where("not arrived").join(onward, "kid", "left").select(
+            "node", "parent", F.coalesce("further", "kid").alias("kid"),
+            *[(F.col(v) + F.coalesce(f"{v}_on", F.lit(0))).alias(v) for v in summed],
+            F.col("further").isNull().alias("arrived"),
         )
-        if active.isEmpty():
-            return reduce(DataFrame.unionByName, finished)
+        chain = materialize(jumped.unionByName(chain.where("arrived")))
+        if chain.where("not arrived").isEmpty():
+            return chain.drop("arrived")
 
 
-def subtree_sums(tree: DataFrame, values: list[str]) -> DataFrame:
-    """Sums of ``values`` over each node's subtree, itself included.
+def subtree_sums(tree: DataFrame, value: str) -> DataFrame:
+    """For each node its ``n_children``, and over its subtree ``n_leaves`` and the sum of ``value``.
 
-    ``tree`` has node, parent (numbers; null for a root) and the values, and is
-    returned as node and values.
+    ``tree`` has node, parent (numbers; null for a root) and the value.  A node
+    is part of its subtree.
     """
-    alive, raked, chains = tree.select("node", "parent", *values), [], []
-    columns = ["node", "parent", *values]
+    values = ["n_leaves", value]
+    below = F.col("parent").alias("node")
+    kids = tree.where("parent is not null").groupBy(below).agg(F.count(F.lit(1)).alias("kids"), F.min("node").alias("kid"))
+    alive = tree.join(kids, "node", "left").na.fill({"kids": 0})
+    alive = first = materialize(alive.withColumn("n_leaves", (F.col("kids") == 0).cast("long")))
+    sums, chains = [], []
     while True:
-        kids = alive.where("parent is not null").groupBy(F.col("parent").alias("node"))
-        alive = materialize(alive.join(kids.agg(F.count(F.lit(1)).alias("kids"), F.min("node").alias("kid")), "node", "left"))
-        unary = F.coalesce(F.col("kids") == 1, F.lit(False)) & F.col("parent").isNotNull()
-        chain = _jumped(alive.where(unary).select("node", "parent", "kid", *values), values)
-        top = F.max_by(F.struct("parent", *values), "length").alias("top")
-        kept = alive.where(~unary).join(chain.groupBy(F.col("kid").alias("node")).agg(top), "node", "left")
-        kept = materialize(kept.withColumn("parent", F.coalesce("top.parent", "parent")))
-        gains = kept.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(*[
-            F.sum(F.coalesce(f"top.{v}", F.lit(0)) + F.when(F.col("kids").isNull(), F.col(v)).otherwise(0)).alias(f"{v}_gain")
-            for v in values
-        ])
-        raked.append(kept.where("kids is null").select("node", *values))
-        chains.append(chain)
-        rest = kept.where("kids is not null")
-        if rest.isEmpty():
+        unary = (F.col("kids") == 1) & F.col("parent").isNotNull()
+        kept = alive.where(~unary).withColumn("passed", F.struct(*[F.lit(0).cast("long").alias(v) for v in values]))
+        if not alive.where(unary).isEmpty():
+            chain = _jumped(alive.where(unary).select("node", "parent", "kid", *values), values)
+            tops = chain.groupBy(F.col("kid").alias("node")).agg(F.max_by(F.struct("parent", F.struct(*values).alias("passed")), "length").alias("top"))
+            kept = kept.join(tops, "node", "left")
+            kept = kept.withColumn("parent", F.coalesce("top.parent", "parent")).withColumn("passed", F.coalesce("top.passed", "passed")).drop("top")
+            chains.append(chain)
+        leaf = F.col("kids") == 0
+        sums.append(kept.where(leaf).select("node", *values))
+        if kept.where(~leaf).isEmpty():
             break
-        grown = [(F.col(v) + F.coalesce(f"{v}_gain", F.lit(0))).alias(v) for v in values]
-        alive = rest.select(*columns).join(gains, "node", "left").select("node", "parent", *grown)
+        # Parents take over what their chains passed and their leaves hold.
+        gains = kept.where("parent is not null").groupBy(below).agg(
+            F.count_if(~leaf).alias("kids"),
+            F.min(F.when(~leaf, F.col("node"))).alias("kid"),
+            *[F.sum(F.col(f"passed.{v}") + F.when(leaf, F.col(v)).otherwise(0)).alias(f"{v}_gain") for v in values],
+        )
+        grown = [(F.col(v) + F.col(f"{v}_gain")).alias(v) for v in values]
+        alive = materialize(kept.where(~leaf).select("node", "parent", *values).join(gains, "node").select("node", "parent", "kids", "kid", *grown))
 
-    sums = reduce(DataFrame.unionByName, raked)
+    total = materialize(reduce(DataFrame.unionByName, sums))
     for chain in reversed(chains):
-        below = sums.select(F.col("node").alias("kid"), *[F.col(v).alias(f"{v}_below") for v in values])
-        expanded = attach(chain, below, "kid").select("node", *[(F.col(v) + F.col(f"{v}_below")).alias(v) for v in values])
-        sums = sums.unionByName(materialize(expanded))
-    return sums
+        ends = total.select(F.col("node").alias("kid"), *[F.col(v).alias(f"{v}_below") for v in values])
+        expanded = attach(chain, ends, "kid").select("node", *[(F.col(v) + F.col(f"{v}_below")).alias(v) for v in values])
+        total = total.unionByName(materialize(expanded))
+    return first.select("node", F.col("kids").alias("n_children")).join(total, "node")
 
 
 def _joined_ids_hash(ends: DataFrame) -> DataFrame:
@@ -175,29 +181,25 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         known = known.unionByName(conversations.where("conv_id is not null").select("conv_id", F.lit(0).cast("long").alias("turns")))
     zero = F.lit(0).cast("long")
     roots = known.groupBy("conv_id").agg(F.max("turns").alias("turns")).select("*", *[zero.alias(c) for c in states.columns[2:]])
-    members = materialize(states.unionByName(roots))
+    members = states.unionByName(roots)
 
     nodes = members.groupBy(*_STATE).agg(
         F.count(F.lit(1)).alias("n_convs"), *[F.min(c).alias(c) for c in ("conv_id", "bytes", "high_before", "low_before")]
     )
-    parent = F.when(F.col("depth") > 0, F.struct(F.col("depth") - 1, "high_before", "low_before").cast("struct<depth: long, high: long, low: long>"))
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()).withColumn("above", parent))
-    above = nodes.select(F.struct(*_STATE).alias("above"), F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    root = nodes.where("depth = 0").withColumn("parent", F.lit(None).cast("long")).withColumn("parent_conv_id", F.lit(None).cast("long"))
-    nodes = attach(nodes, above, "above").unionByName(root).drop("above", "high_before", "low_before")
-    nodes = materialize(nodes)
-    children = nodes.where("depth > 0").groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("n_children"))
-    nodes = materialize(nodes.join(children, "node", "left").na.fill({"n_children": 0}))
-
-    tree = nodes.select(
-        "node",
-        "parent",
-        (F.col("n_children") == 0).cast("long").alias("n_leaves"),
-        ((F.col("n_convs") - 1) * F.col("bytes")).alias("saved_tokens"),
+    above = F.when(F.col("depth") > 0, F.struct((F.col("depth") - 1).alias("depth"), F.col("high_before").alias("high"), F.col("low_before").alias("low")))
+    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()).withColumn("above", above))
+    parents = nodes.select(F.struct(*_STATE).alias("above"), F.struct("node", "conv_id").alias("parent"))
+    linked = attach(nodes.where("depth > 0"), parents, "above").unionByName(nodes.where("depth = 0"), allowMissingColumns=True)
+    linked = materialize(
+        linked.select(
+            *_STATE, "node", "parent.node", "conv_id", F.col("parent.conv_id").alias("parent_conv_id"), "n_convs",
+            ((F.col("n_convs") - 1) * F.col("bytes")).alias("saved_tokens"),
+        ).toDF(*_STATE, "node", "parent", "conv_id", "parent_conv_id", "n_convs", "saved_tokens")
     )
     ends = _joined_ids_hash(members.where("depth = turns").select(*_STATE, "conv_id"))
+    sums = subtree_sums(linked.select("node", "parent", "saved_tokens"), "saved_tokens")
     return (
-        nodes.join(subtree_sums(tree, ["n_leaves", "saved_tokens"]), "node")
+        linked.drop("saved_tokens").join(sums, "node")
         .join(ends, _STATE, "left")
         .select(
             "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",

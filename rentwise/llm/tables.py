@@ -84,7 +84,10 @@ def attach(rows: DataFrame, values: DataFrame, key: str, share: int = 1000) -> D
     """
     most = rows.count() // share
     common = rows.groupBy(key).count().where((F.col("count") > most) & F.col(key).isNotNull()).select(key)
-    common = F.broadcast(rows.sparkSession.createDataFrame(common.collect(), common.schema))
+    found = common.collect()
+    if not found:
+        return rows.join(values, key)
+    common = F.broadcast(rows.sparkSession.createDataFrame(found, common.schema))
     known = F.broadcast(values.join(common, key, "left_semi"))
     others = rows.join(common, key, "left_anti").join(values.join(common, key, "left_anti"), key)
     return rows.join(known, key).unionByName(others)
