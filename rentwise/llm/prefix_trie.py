@@ -69,6 +69,11 @@ def _prefix_states(turns: DataFrame) -> DataFrame:
     )
 
 
+def _merged(left: DataFrame, right: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Join by shuffle only: a broadcast in each of many rounds would pile up in the driver's memory."""
+    return left.join(right.hint("merge"), key, how)
+
+
 def _jumped(chain: DataFrame, values: list[str]) -> DataFrame:
     """Lead every node of the unary chains to the node below its chain, by jumps that double.
 
@@ -78,11 +83,13 @@ def _jumped(chain: DataFrame, values: list[str]) -> DataFrame:
     summed = [*values, "length"]
     chain = chain.withColumn("length", F.lit(1).cast("long")).withColumn("arrived", F.lit(False))
     while True:
-        onward = chain.select(F.col("node").alias("kid"), F.col("kid").alias("further"), *[F.col(v).alias(f"{v}_on") for v in summed])
-        jumped = chain.where("not arrived").join(onward, "kid", "left").select(
+        onward = chain.select(
+            F.col("node").alias("kid"), F.col("kid").alias("further"), F.col("arrived").alias("done"), *[F.col(v).alias(f"{v}_on") for v in summed]
+        )
+        jumped = _merged(chain.where("not arrived"), onward, "kid", "left").select(
             "node", "parent", F.coalesce("further", "kid").alias("kid"),
             *[(F.col(v) + F.coalesce(f"{v}_on", F.lit(0))).alias(v) for v in summed],
-            F.col("further").isNull().alias("arrived"),
+            F.coalesce("done", F.lit(True)).alias("arrived"),
         )
         chain = materialize(jumped.unionByName(chain.where("arrived")))
         if chain.where("not arrived").isEmpty():
@@ -98,7 +105,7 @@ def subtree_sums(tree: DataFrame, value: str) -> DataFrame:
     values = ["n_leaves", value]
     below = F.col("parent").alias("node")
     kids = tree.where("parent is not null").groupBy(below).agg(F.count(F.lit(1)).alias("kids"), F.min("node").alias("kid"))
-    alive = tree.join(kids, "node", "left").na.fill({"kids": 0})
+    alive = _merged(tree, kids, "node", "left").na.fill({"kids": 0})
     alive = first = materialize(alive.withColumn("n_leaves", (F.col("kids") == 0).cast("long")))
     sums, chains = [], []
     while True:
@@ -107,7 +114,7 @@ def subtree_sums(tree: DataFrame, value: str) -> DataFrame:
         if not alive.where(unary).isEmpty():
             chain = _jumped(alive.where(unary).select("node", "parent", "kid", *values), values)
             tops = chain.groupBy(F.col("kid").alias("node")).agg(F.max_by(F.struct("parent", F.struct(*values).alias("passed")), "length").alias("top"))
-            kept = kept.join(tops, "node", "left")
+            kept = _merged(kept, tops, "node", "left")
             kept = kept.withColumn("parent", F.coalesce("top.parent", "parent")).withColumn("passed", F.coalesce("top.passed", "passed")).drop("top")
             chains.append(chain)
         leaf = F.col("kids") == 0
@@ -121,14 +128,15 @@ def subtree_sums(tree: DataFrame, value: str) -> DataFrame:
             *[F.sum(F.col(f"passed.{v}") + F.when(leaf, F.col(v)).otherwise(0)).alias(f"{v}_gain") for v in values],
         )
         grown = [(F.col(v) + F.col(f"{v}_gain")).alias(v) for v in values]
-        alive = materialize(kept.where(~leaf).select("node", "parent", *values).join(gains, "node").select("node", "parent", "kids", "kid", *grown))
+        rest = _merged(kept.where(~leaf).select("node", "parent", *values), gains, "node")
+        alive = materialize(rest.select("node", "parent", "kids", "kid", *grown))
 
     total = materialize(reduce(DataFrame.unionByName, sums))
     for chain in reversed(chains):
         ends = total.select(F.col("node").alias("kid"), *[F.col(v).alias(f"{v}_below") for v in values])
         expanded = attach(chain, ends, "kid").select("node", *[(F.col(v) + F.col(f"{v}_below")).alias(v) for v in values])
         total = total.unionByName(materialize(expanded))
-    return first.select("node", F.col("kids").alias("n_children")).join(total, "node")
+    return _merged(first.select("node", F.col("kids").alias("n_children")), total, "node")
 
 
 def _joined_ids_hash(ends: DataFrame) -> DataFrame:
@@ -199,8 +207,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     ends = _joined_ids_hash(members.where("depth = turns").select(*_STATE, "conv_id"))
     sums = subtree_sums(linked.select("node", "parent", "saved_tokens"), "saved_tokens")
     return (
-        linked.drop("saved_tokens").join(sums, "node")
-        .join(ends, _STATE, "left")
+        _merged(_merged(linked.drop("saved_tokens"), sums, "node"), ends, _STATE, "left")
         .select(
             "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
             F.coalesce("ends_sha256", F.lit(hashlib.sha256(b"").hexdigest())).alias("ends_sha256"),
