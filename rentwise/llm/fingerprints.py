@@ -9,7 +9,6 @@ alike as the share of bytes that the smaller one has in common with the other.
 
 from __future__ import annotations
 
-import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -127,94 +126,3 @@ def fingerprint_documents(docs: DataFrame, rules: ChunkRules = ChunkRules()) ->
         return pa.array([to_text(c) for c in chunk_sets(texts, rules)], pa.string())
 
     return docs.withColumn("fingerprint", fingerprint(whole_text()))
-
-
-def with_next_text(docs: DataFrame, partitions: int) -> DataFrame:
-    """Deal documents into ranges of doc_id, each closed by the first document of the next range.
-
-    Documents without a doc_id come last, in order of a hash of their text.
-
-    Returns (range, ahead, doc_id, text), sorted within partitions, so that in
-    every range each row but the last is followed by its successor.  The last
-    range is closed by the very first document.  Texts are shuffled once.
-    """
-    shares = [k / partitions for k in range(partitions)]
-    # 52 bits of the hash, which percentiles return exactly.
-    order = F.coalesce(F.col("doc_id").cast("long"), F.shiftright(F.xxhash64(whole_text()), 12)).alias("order")
-    placed = docs.select("doc_id", F.col("doc_id").isNull().alias("missing"), order, whole_text().alias("text"))
-    found = placed.groupBy("missing").agg(
-        F.min("order").alias("low"), F.percentile_approx("order", shares, 100 * partitions).alias("cuts")
-    )
-    cuts = {r.missing: sorted({r.low, *r.cuts}) for r in found.collect()}
-    known, unknown = (np.array(cuts.get(missing, []), dtype=np.int64) for missing in (False, True))
-    starts = np.concatenate([known, unknown])
-
-    @F.arrow_udf("array<int>")
-    def ranges(missing: pa.Array, order: pa.Array) -> pa.Array:
-        """The document's range, and for the first of a range, the range before as -1 - range."""
-        value = order.to_numpy()
-        last = len(known) + np.searchsorted(unknown, value, side="right")
-        own = np.where(missing.to_numpy(zero_copy_only=False), last, np.searchsorted(known, value, side="right")) - 1
-        first = starts[own] == value
-        return pa.array([[k, -1 - (k - 1) % len(starts)] if f else [k] for k, f in zip(own.tolist(), first)], pa.list_(pa.int32()))
-
-    dealt = placed.withColumn("place", F.explode(ranges("missing", "order")))
-    return (
-        dealt.select(
-            F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place")).alias("range"),
-            (F.col("place") < 0).alias("ahead"),
-            "order",
-            "doc_id",
-            "text",
-        )
-        .repartition(partitions, "range")
-        .sortWithinPartitions("range", "ahead", "order", "text")
-        .drop("order")
-    )
-
-
-EDITED = (
-    "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-    "near_edited double, near_next double"
-)
-
-
-def half_replaced(text: str, following: str) -> str:
-    """``text`` with its last half replaced by as many first characters of ``following``."""
-    half = len(text) // 2
-    return text[: len(text) - half] + following[:half]
-
-
-def compare_with_edits(docs: DataFrame, partitions: int, rules: ChunkRules = ChunkRules()) -> DataFrame:
-    """How fingerprints respond to a heavy edit: each text against itself with half of it replaced.
-
-    The replacement comes from the next document in order of doc_id, which is
-    also compared as a whole.  Rows without a doc_id come last in that order.
-    """
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[dict] = []
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = waiting + batch.slice(start, 500).to_pylist()
-                waiting = rows[-1:]
-                yield _compared(rows, rules)
-
-    return with_next_text(docs, partitions).mapInArrow(compare, EDITED)
-
-
-def _compared(rows: list[dict], rules: ChunkRules) -> pa.RecordBatch:
-    """One output row for each row that is followed by its successor."""
-    firsts = [k for k in range(len(rows) - 1) if not rows[k]["ahead"]]
-    edited = [half_replaced(rows[k]["text"], rows[k + 1]["text"]) for k in firsts]
-    own = chunk_sets(pa.array([r["text"] for r in rows], pa.large_string()), rules)
-    new = chunk_sets(pa.array(edited, pa.large_string()), rules)
-    return pa.RecordBatch.from_pydict({
-        "doc_id": pa.array([rows[k]["doc_id"] for k in firsts], pa.int64()),
-        "n_chars": pa.array([len(rows[k]["text"]) for k in firsts], pa.int64()),
-        "edited_sha256": pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited], pa.string()),
-        "fingerprint": pa.array([to_text(own[k]) for k in firsts], pa.string()),
-        "edited_fingerprint": pa.array([to_text(c) for c in new], pa.string()),
-        "near_edited": pa.array([containment(own[k], c) for k, c in zip(firsts, new)], pa.float64()),
-        "near_next": pa.array([containment(own[k], own[k + 1]) for k in firsts], pa.float64()),
-    })

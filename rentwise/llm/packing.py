@@ -9,7 +9,7 @@ and rank.
 
 from __future__ import annotations
 
-import re
+import base64
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,79 +25,32 @@ from ..session import materialize
 from .tables import whole_text
 
 PIECES = "doc_id {id}, piece int, start bigint, length bigint, ids_crc32 bigint"
-# Unicode white space, as the tokenizer splits at it.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_UNITS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+$")
-_PLAIN_UNIT = re.compile(f" ?[^{_SPACE}]+")
+# How the byte-level vocabulary splits a text before merging: endings, letters, digits, signs and white space.
+_SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+_TEXT_END = "<|endoftext|>"
 
 
 @dataclass(frozen=True)
 class PackingRules:
-    """``cached_words`` bounds the words whose token ids a task remembers."""
-
     sequence_tokens: int = 1024
     end_token: int = 2
-    cached_words: int = 400_000
 
 
-class WordCachedTokenizer:
-    """Token ids of whole texts, with the ids of repeated words remembered.
+@lru_cache(maxsize=1)
+def shared_tokenizer(path: str) -> tiktoken.Encoding:
+    """The tokenizer of this Python worker, which later tasks find loaded.
 
-    The byte-level tokenizer never joins a word with the white space after it,
-    so a text's ids are those of its words, each taken with the space before it.
+    ``path`` names a file of ranks: on each line a token's bytes in base 64 and
+    its id.  The id after the last one is that of the end-of-text mark.
     """
-
-    def __init__(self, path: str, cached_words: int):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._limit = cached_words
-        self._known: dict[str, bytes] = {}
-        self._newline = self._ids(["\n"])[0]
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if _PLAIN_UNIT.fullmatch(w)]
-        if plain and len(self._newline) == 1:
-            ids = self._ids(["\n".join(plain) + "\n"])[0]
-            ends = np.flatnonzero(ids == self._newline[0])
-            if len(ends) == len(plain):
-                starts = np.append(0, ends[:-1] + 1)
-                self._known.update((w, ids[a:b].tobytes()) for w, a, b in zip(plain, starts, ends, strict=True))
-        rest = [w for w in words if w not in self._known]
-        self._known.update((w, ids.tobytes()) for w, ids in zip(rest, self._ids(rest), strict=True))
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of each text as little-endian 32-bit numbers."""
-        units = [_UNITS.findall(text) for text in texts]
-        if len(self._known) > self._limit:
-            self._known.clear()
-        new = set().union(*units).difference(self._known)
-        if new:
-            self._learn(sorted(new))
-        for words in units:
-            yield b"".join(map(self._known.__getitem__, words))
-
-
-@lru_cache(maxsize=1)
-def shared_tokenizer(path: str, cached_words: int) -> WordCachedTokenizer:
-    """The tokenizer of this Python worker, which later tasks find with its words."""
-    return WordCachedTokenizer(path, cached_words)
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={_TEXT_END: max(ranks.values()) + 1})
 
 
-def _text_groups(column: pa.Array, limit: int = 1_000_000) -> Iterator[list[str]]:
-    """Runs of texts of about ``limit`` characters."""
-    group, size = [], 0
-    for value in column:
-        group.append(text := value.as_py() or "")
-        size += len(text)
-        if size >= limit:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
+def token_ids(tokenizer: tiktoken.Encoding, text: str) -> bytes:
+    """Ids of a text as little-endian 32-bit numbers."""
+    return tokenizer.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, rules: PackingRules = PackingRules(), keep_ids: bool = False) -> DataFrame:
@@ -111,36 +65,33 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, rules: PackingRules =
     end = np.array([rules.end_token], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = shared_tokenizer(tokenizer_path, rules.cached_words)
+        tokenizer = shared_tokenizer(tokenizer_path)
         for batch in batches:
-            row = 0
-            for group in _text_groups(batch.column("text")):
-                rows, piece, start, length, crc, ids = [], [], [], [], [], []
-                for data in tokenizer.encode(group):
-                    data += end
-                    total = len(data) // 4
-                    short = total % capacity if total > capacity else total
-                    cuts = [0, *range(short or capacity, total + 1, capacity)]
-                    for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        part = data[4 * a : 4 * b]
-                        rows.append(row)
-                        piece.append(k)
-                        start.append(a)
-                        length.append(b - a)
-                        crc.append(zlib.crc32(part))
-                        if keep_ids:
-                            ids.append(np.frombuffer(part, dtype="<i4"))
-                    row += 1
-                columns = [
-                    batch.column("doc_id").take(pa.array(rows, pa.int64())),
-                    pa.array(piece, pa.int32()),
-                    *[pa.array(x, pa.int64()) for x in (start, length, crc)],
-                ]
-                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-                if keep_ids:
-                    columns.append(pa.array(ids, pa.list_(pa.int32())))
-                    names.append("ids")
-                yield pa.RecordBatch.from_arrays(columns, names)
+            rows, piece, start, length, crc, ids = [], [], [], [], [], []
+            for row, text in enumerate(batch.column("text")):
+                data = token_ids(tokenizer, text.as_py()) + end
+                total = len(data) // 4
+                short = total % capacity if total > capacity else total
+                cuts = [0, *range(short or capacity, total + 1, capacity)]
+                for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    part = data[4 * a : 4 * b]
+                    rows.append(row)
+                    piece.append(k)
+                    start.append(a)
+                    length.append(b - a)
+                    crc.append(zlib.crc32(part))
+                    if keep_ids:
+                        ids.append(np.frombuffer(part, dtype="<i4"))
+            columns = [
+                batch.column("doc_id").take(pa.array(rows, pa.int64())),
+                pa.array(piece, pa.int32()),
+                *[pa.array(x, pa.int64()) for x in (start, length, crc)],
+            ]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+            if keep_ids:
+                columns.append(pa.array(ids, pa.list_(pa.int32())))
+                names.append("ids")
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(cut, schema)
 

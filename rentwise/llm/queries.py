@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 from . import (
     exact_dedup,
-    fingerprints,
     impact_index,
     jaccard_join,
     language,
@@ -25,8 +24,8 @@ from .tables import is_held_out, read_table, row_key
 
 
 def tokenizer_path() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """The ranks of the byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def fitted_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
@@ -127,12 +126,6 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path())
 
 
-def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of each document and of a heavily edited copy, with their likeness."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return fingerprints.compare_with_edits(read_table(spark, data_dir, "documents"), partitions)
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from those that are not held out."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")

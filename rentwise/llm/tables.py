@@ -41,36 +41,26 @@ def is_held_out(key: Column) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % 4 == 2
 
 
-def bounded_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """About ``max_rows`` rows (all of a smaller table), the same ones on every run.
-
-    Rows are kept by a hash of their key, with a threshold from the row count,
-    so nothing is sorted or gathered.
-    """
-    rows = df.count()
-    if rows <= max_rows:
-        return df
-    share = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000))
-    return df.where(share < int(1_000_000 * max_rows / rows))
-
-
 def sample_of_each(df: DataFrame, keys: list[str], kind: str, max_rows: int) -> DataFrame:
     """About ``max_rows`` rows (all of a smaller table) with some of every ``kind``, the same ones on every run.
 
     Half of the rows are shared out by the size of the kinds and half equally.
     Rows are kept by a hash of their keys, and the row with a kind's smallest
-    hash always stays.  Rows without a kind are left out of larger tables.
+    hash always stays.  Of more than ``max_rows / 2`` kinds only the largest are
+    sampled.  Rows without a kind are left out of larger tables.
     """
     span = 1 << 48
     place = F.pmod(F.xxhash64(*keys, F.lit("sample")), F.lit(span))
-    kinds = df.groupBy(kind).agg(F.count(F.lit(1)).alias("rows"), F.min(place).alias("first")).collect()
-    total = sum(k.rows for k in kinds)
+    total = df.count()
     if total <= max_rows:
         return df
+    sizes = df.where(F.col(kind).isNotNull()).groupBy(kind).agg(F.count(F.lit(1)).alias("rows"), F.min(place).alias("first"))
+    kinds = sizes.orderBy(F.desc("rows"), kind).limit(max_rows // 2).collect()
     limits = []
     for k in kinds:
         wanted = max_rows / 2 * (k.rows / total + 1 / len(kinds))
         limits.append((k[kind], max(k.first, int(span * min(1, wanted / k.rows)))))
+    # At most half as many rows as the sample itself.
     table = df.sparkSession.createDataFrame(limits, f"{kind} {df.schema[kind].dataType.simpleString()}, _limit long")
     return df.join(F.broadcast(table), kind).where(place <= F.col("_limit")).select(*df.columns)
 

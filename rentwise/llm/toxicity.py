@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import bounded_sample
+from .tables import sample_of_each
 from .wordhash import ALPHANUMERIC, mix, stem_hashes, text_slices
 
 _PAIR, _SKIP = np.uint64(0x8CB92BA72F3D8DD7), np.uint64(0xA0761D6478BD642F)
@@ -63,8 +63,8 @@ def _features(data: np.ndarray, rows: np.ndarray, bits: int) -> tuple[np.ndarray
     return (hashes >> np.uint64(64 - bits)).astype(np.int64), np.concatenate([row] * (1 + len(stems)) + [row[:-1][near], row[:-2][far]])
 
 
-def _ftrl(examples: list[tuple[np.ndarray, float]], rules: ToxicityRules) -> tuple[np.ndarray, float]:
-    """Weights after ``epochs`` passes; the last slot is the bias, which is not regularised."""
+def _ftrl(examples: list[tuple[np.ndarray, float, float]], rules: ToxicityRules) -> tuple[np.ndarray, float]:
+    """Weights after ``epochs`` passes over (slots, label, rows it stands for); the last slot is the bias, which is not regularised."""
     size = (1 << rules.feature_bits) + 1
     z, n = np.zeros(size), np.zeros(size)
 
@@ -73,9 +73,9 @@ def _ftrl(examples: list[tuple[np.ndarray, float]], rules: ToxicityRules) -> tup
         return -pull / ((rules.beta + np.sqrt(n[at])) / rules.alpha + rules.l2)
 
     for _ in range(rules.epochs):
-        for slots, label in examples:
+        for slots, label, many in examples:
             w = weights(slots)
-            error = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
+            error = many * (1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label)
             rate = (np.sqrt(n[slots] + error * error) - np.sqrt(n[slots])) / rules.alpha
             z[slots] += error - rate * w
             n[slots] += error * error
@@ -87,22 +87,28 @@ def fit_toxicity(labelled: DataFrame, rules: ToxicityRules = ToxicityRules()) ->
     """Learn from ``labelled`` (doc_id, text, label 0/1); rows without a label are ignored.
 
     One task fits the weights on at most about ``max_training_rows`` rows; only
-    the non-zero weights come back.  Without labelled rows every score is 0.5.
+    the non-zero weights come back.  The sample holds a rare label more often
+    than the table does, so each row counts for as many rows as it stands for.
+    Without labelled rows every score is 0.5.
     """
     rows = labelled.where(F.col("label").isNotNull()).select("doc_id", "text", F.col("label").cast("double"))
     order = F.xxhash64("doc_id", F.lit("order"))
-    sample = bounded_sample(rows, "doc_id", rules.max_training_rows).select(order.alias("place"), "text", "label")
+    sample = sample_of_each(rows, ["doc_id", "text"], "label", rules.max_training_rows).select(order.alias("place"), "text", "label")
+
+    all_rows, sampled = ({r.label: r["count"] for r in table.groupBy("label").count().collect()} for table in (rows, sample))
+    stands_for = {label: all_rows[label] / count for label, count in sampled.items()}
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = []
         for batch in batches:
-            labels = batch.column("label").to_numpy()
+            labels = batch.column("label").to_pylist()
             for first, data, offsets in text_slices(batch.column("text")):
                 slots, row = _features(data, offsets, rules.feature_bits)
                 seen = np.unique((row << rules.feature_bits) | slots)
                 ends = np.searchsorted(seen, np.arange(1, len(offsets)) << rules.feature_bits)
                 for k, part in enumerate(np.split(seen & ((1 << rules.feature_bits) - 1), ends[:-1])):
-                    examples.append((np.append(part, 1 << rules.feature_bits), labels[first + k]))
+                    label = labels[first + k]
+                    examples.append((np.append(part, 1 << rules.feature_bits), label, stands_for[label]))
         weights, bias = _ftrl(examples, rules)
         kept = np.flatnonzero(weights)
         yield pa.RecordBatch.from_pydict({

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from rentwise.llm.packing import PackingRules, WordCachedTokenizer, pack_documents, plan_sequences
+from rentwise.llm.packing import PackingRules, pack_documents, plan_sequences, shared_tokenizer, token_ids
 from rentwise.llm.warc import ArchiveError, list_archives, parse_record, read_archives, read_frames, write_archive, write_archives
 
 from .rows import SCHEMA, documents, varied_texts
@@ -44,21 +44,23 @@ def test_broken_archives_are_refused():
 def vocabulary():
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def plain_ids(path, texts):
+    """Ids by the other library that reads the same vocabulary."""
     from tokenizers import Tokenizer
 
-    return [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    tokenizer = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
+    return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
-def test_remembered_words_give_the_same_ids(vocabulary):
+def test_two_libraries_give_the_same_ids(vocabulary):
     rng = random.Random(8)
     pieces = ["a", "I'll", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "　", "é", "12", "!?", "<|endoftext|>", "'s", "日本", "\r\n", "\x00"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(3_000)]
-    tokenizer = WordCachedTokenizer(vocabulary, 100)
-    found = [np.frombuffer(x, "<u4").tolist() for k in range(0, 3_000, 500) for x in tokenizer.encode(texts[k : k + 500])]
+    tokenizer = shared_tokenizer(vocabulary)
+    found = [np.frombuffer(token_ids(tokenizer, text), "<u4").tolist() for text in texts]
     assert found == plain_ids(vocabulary, texts)
 
 

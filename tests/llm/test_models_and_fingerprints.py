@@ -1,18 +1,17 @@
-import hashlib
 import random
 import zlib
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
-from rentwise.llm.fingerprints import chunk_sets, compare_with_edits, containment, fingerprint_documents, from_text, half_replaced, to_text
+from rentwise.llm.fingerprints import _GEAR as GEAR
+from rentwise.llm.fingerprints import ChunkRules, chunk_sets, containment, fingerprint_documents, from_text, to_text
 from rentwise.llm.language import LanguageRules, fit_language, identify_language
 from rentwise.llm.queries import document_languages, toxicity_scores
-from rentwise.llm.tables import is_held_out
-from rentwise.llm.toxicity import drop_toxic, fit_toxicity, toxicity_score
+from rentwise.llm.tables import is_held_out, sample_of_each
+from rentwise.llm.toxicity import ToxicityRules, drop_toxic, fit_toxicity, toxicity_score
 
-from .rows import SCHEMA, documents, varied_texts
+from .rows import documents, varied_texts
 
 
 def test_toxicity_on_held_out_documents(spark, data_root):
@@ -89,29 +88,48 @@ def test_an_insertion_changes_few_chunks():
     assert int((whole & np.uint64(0xFFF)).sum()) == len(text)
 
 
-@pytest.mark.parametrize("partitions", [1, 4, 50])
-def test_edits_use_the_next_document(spark, partitions):
+def test_documents_have_the_fingerprint_of_their_chunks(spark):
     texts = varied_texts(seed=7)
-    rows = {r.doc_id: r for r in compare_with_edits(documents(spark, texts).repartition(3), partitions).collect()}
-    assert len(rows) == len(texts)
-    own = {r.doc_id: r.fingerprint for r in fingerprint_documents(documents(spark, texts)).collect()}
-    for k, text in enumerate(texts):
-        edited = half_replaced(text or "", texts[(k + 1) % len(texts)] or "")
-        row = rows[k + 1]
-        assert row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest() and row.n_chars == len(text or "")
-        assert row.fingerprint == own[k + 1] and 0 <= row.near_next <= 1 and 0 <= row.near_edited <= 1
-
-
-@pytest.mark.parametrize("partitions", [1, 4])
-def test_documents_without_an_id_are_compared_last(spark, partitions):
-    docs = documents(spark, [f"text number {k} " * 9 for k in range(12)])
-    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") <= 5, F.col("doc_id")))
-    by_hash = [r.text for r in docs.where("doc_id is null").orderBy(F.xxhash64("text")).collect()]
-    order = [r.text for r in docs.where("doc_id is not null").orderBy("doc_id").collect()] + by_hash
-    want = [hashlib.sha256(half_replaced(a, b).encode()).hexdigest() for a, b in zip(order, order[1:] + order[:1])]
-    found = compare_with_edits(docs, partitions).collect()
-    assert sorted(r.edited_sha256 for r in found) == sorted(want) and sum(r.doc_id is None for r in found) == 7
-
-
-def test_fingerprints_of_an_empty_table(spark):
-    assert compare_with_edits(spark.createDataFrame([], SCHEMA), 4).count() == 0
+    rows = {r.doc_id: r.fingerprint for r in fingerprint_documents(documents(spark, texts).repartition(3)).collect()}
+    assert [rows[k + 1] for k in range(len(texts))] == [to_text(c) for c in chunk_sets(pa.array([t or "" for t in texts]))]
+
+
+def plain_cuts(data, rules):
+    """Boundaries found byte by byte: the hash of the last 32 bytes must have its top bits clear."""
+    cuts, start = [], 0
+    while len(data) - start > rules.least:
+        for end in range(start + rules.least, len(data) + 1):
+            value = sum(int(GEAR[data[end - 1 - k]]) << k for k in range(32)) % 2**32
+            bits = rules.strict_bits if end - start < rules.expected else rules.loose_bits
+            if value >> (32 - bits) == 0 or end - start == rules.most:
+                break
+        cuts.append(end)
+        start = end
+    return cuts if cuts and cuts[-1] == len(data) else [*cuts, len(data)]
+
+
+def test_chunk_boundaries_equal_a_plain_scan():
+    rules = ChunkRules(least=32, expected=64, most=200)
+    for seed in range(8):
+        text = "".join(random.Random(seed).choices("abcdefgh ", k=1_500 + seed))
+        ends = plain_cuts(text.encode(), rules)
+        lengths = [b - a for a, b in zip([0, *ends], ends)]
+        (chunks,) = chunk_sets(pa.array([text]), rules)
+        assert sorted(int(c) & 0xFFF for c in chunks) == sorted(lengths)
+
+
+def test_rare_toxic_rows_are_learned_from_a_bounded_sample(spark):
+    # Invented texts: one in 500 has the marked word and the label.
+    rng = random.Random(2)
+    words = [f"w{k}" for k in range(300)]
+    rows = [(k, " ".join(rng.choices(words, k=20) + (["zork", "vile", "zork"] if k % 500 == 0 else [])), float(k % 500 == 0)) for k in range(10_000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, label double")
+    model = fit_toxicity(labelled, ToxicityRules(max_training_rows=600))
+    new = documents(spark, [" ".join(rng.choices(words, k=20) + end) for end in (["zork", "vile", "zork"], [])])
+    toxic, clean = [r.s for r in new.orderBy("doc_id").select(toxicity_score(F.col("text"), model).alias("s")).collect()]
+    assert toxic > 0.5 and clean < 0.1
+
+
+def test_a_sample_keeps_its_bound_with_many_kinds(spark):
+    rows = spark.range(8_000).select(F.col("id"), (F.col("id") % 4_000).cast("string").alias("kind"))
+    assert 100 < sample_of_each(rows, ["id"], "kind", 300).count() < 450
