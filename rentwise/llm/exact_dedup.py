@@ -1,10 +1,11 @@
 """Exact duplicates by merging sorted runs of text digests in a tree.
 
-Every input partition is a run of (digest, smallest or largest id, copies).  In
-each round ``fan_in`` neighbouring runs exchange their entries by digest and
-merge into one, so a text that occurs in every partition shrinks at each level
-and no task ever receives all of its copies.  Entries merge only when both the
-SHA-256 digest and the length in bytes agree.
+Every input partition is a run of (digest, smallest or largest id, copies),
+sorted by digest.  In each round ``fan_in`` neighbouring runs are merged into
+one: equal neighbours in a run become one entry before it is sent on, and again
+where the runs meet.  So a text that occurs in every partition shrinks at each
+level and no task ever receives all of its copies.  Entries merge only when
+both the SHA-256 digest and the length in bytes agree.
 """
 
 from __future__ import annotations
@@ -24,15 +25,21 @@ def _keyed(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def merge_digest_runs(runs: DataFrame, keep_largest: bool = False, fan_in: int = 16) -> DataFrame:
-    """One row per digest from ``runs`` (_run, _digest, _bytes, _id, _copies), merged level by level."""
+    """One row per digest from ``runs`` (_run, _digest, _bytes, _id, _copies), merged level by level.
+
+    The id that stays travels as a struct, for which Spark merges sorted rows and does not hash them.
+    """
     best = F.max if keep_largest else F.min
+    # A missing id comes after all others, in whichever direction ids are compared.
+    entry = F.struct((F.col("_id").isNotNull() if keep_largest else F.col("_id").isNull()).alias("rank"), "_id")
+    runs = runs.withColumn("_entry", entry)
     last = runs.agg(F.max("_run")).first()[0] or 0
     while True:
         last //= fan_in
-        merged = [best("_id").alias("_id"), F.sum("_copies").alias("_copies")]
+        merged = [best("_entry").alias("_entry"), F.sum("_copies").alias("_copies")]
         runs = runs.groupBy(F.floor(F.col("_run") / fan_in).alias("_run"), *_KEY).agg(*merged)
         if last == 0:
-            return runs.drop("_run")
+            return runs.select(*_KEY, "_entry._id", "_copies")
 
 
 def exact_groups(
@@ -62,7 +69,8 @@ def exact_groups(
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", keep_largest: bool = False) -> DataFrame:
     """``docs`` with one row of each group of equal texts; repeated rows leave one as well."""
     kept = exact_groups(docs, id_col, keep_largest=keep_largest).where("kept")
-    kept = kept.select(F.col(id_col).alias("_id"), F.unhex("digest").alias("_kept_digest")).distinct()
-    keyed = _keyed(docs, ascii_lower(whole_text()))
-    same = keyed[id_col].eqNullSafe(kept["_id"]) & (keyed["_digest"] == kept["_kept_digest"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates([id_col, "_digest"]).drop(*_KEY)
+    kept = kept.select(F.col(id_col).alias("_id"), F.unhex("digest").alias("_digest")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("_doc"), F.col(id_col).alias("_row_id"), ascii_lower(whole_text()).alias("_text"))
+    rows = _keyed(rows, F.col("_text")).drop("_text")
+    same = rows["_row_id"].eqNullSafe(kept["_id"]) & (rows["_digest"] == kept["_digest"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["_row_id", "_digest"]).select("_doc.*")

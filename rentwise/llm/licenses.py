@@ -4,7 +4,10 @@ A block is a run of as many words as the template has.  It matches when it
 holds at least the threshold share of the template's distinct words.  Words are
 ordered by their frequency in the whole corpus, rarest first; a matching block
 must hold one of the first few words of the template in that order (prefix
-filter), so only the surroundings of these rare words are compared at all.
+filter), so only the surroundings of these rare words are looked at.  Of these,
+texts that are too short (length filter) and surroundings that hold too few of
+the template's words within reach (positional filter) are dropped before any
+block is compared.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .tables import ascii_lower, whole_text
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -57,10 +61,17 @@ def license_words(text: Column | None = None) -> Column:
     return F.regexp_extract_all(ascii_lower(whole_text() if text is None else text), F.lit(WORD), F.lit(0))
 
 
-def _template_table(words: DataFrame, templates: tuple[Template, ...], threshold: float) -> DataFrame:
-    """One row per template and prefix word, words in corpus frequency order."""
+def word_statistics(docs: DataFrame, templates: tuple[Template, ...] = NAMES + NOTICES) -> DataFrame:
+    """Per document its number of words and which words of the templates it has: doc_id, n_words, known."""
     known = sorted({w for t in templates for w in t.words})
-    found = words.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, known)))).alias("word"))
+    words = docs.select("doc_id", license_words().alias("words"))
+    found = F.array_intersect("words", F.array(*map(F.lit, known)))
+    return materialize(words.select("doc_id", F.size("words").cast("long").alias("n_words"), found.alias("known")))
+
+
+def _template_table(statistics: DataFrame, templates: tuple[Template, ...], threshold: float) -> DataFrame:
+    """One row per template and prefix word, words in corpus frequency order."""
+    found = statistics.select(F.explode("known").alias("word"))
     frequency = {r.word: r["count"] for r in found.groupBy("word").count().collect()}
     rows = []
     for t in templates:
@@ -69,20 +80,24 @@ def _template_table(words: DataFrame, templates: tuple[Template, ...], threshold
         for word in ordered[: len(ordered) - needed + 1]:
             rows.append((word, t.label, t.exact, t.words, ordered, needed))
     schema = "word string, label string, exact boolean, sequence array<string>, ordered array<string>, needed int"
-    return words.sparkSession.createDataFrame(rows, schema)
+    return statistics.sparkSession.createDataFrame(rows, schema)
 
 
 def find_license_blocks(
-    docs: DataFrame, templates: tuple[Template, ...] = NAMES + NOTICES, threshold: float = 0.8
+    docs: DataFrame,
+    templates: tuple[Template, ...] = NAMES + NOTICES,
+    threshold: float = 0.8,
+    statistics: DataFrame | None = None,
 ) -> DataFrame:
     """Every block that matches a template: (doc_id, label, exact, first_word, containment).
 
     ``first_word`` counts from 0.  Null and empty texts have no blocks; a text
     shorter than a template is one block.  The templates are a short fixed
-    list, so their table is sent to every task.
+    list, so their table is sent to every task.  ``statistics`` are the documents'
+    word statistics, where they are known already.
     """
-    words = docs.select("doc_id", license_words().alias("words"))
-    table = _template_table(words, templates, threshold)
+    statistics = word_statistics(docs, templates) if statistics is None else statistics
+    table = _template_table(statistics, templates, threshold)
     rare = sorted({w for (w,) in table.select("word").distinct().collect()})
     reach = max(len(t.words) for t in templates)
 
@@ -91,8 +106,12 @@ def find_license_blocks(
         near = F.slice("words", first + 1, F.lit(2 * reach - 1))
         return F.when(word.isin(rare), F.struct(at.alias("at"), word.alias("word"), first.alias("first"), near.alias("near")))
 
+    # Only texts with a rare word are split into words again.
+    letter = WORD.removesuffix("+")
+    with_rare = ascii_lower(whole_text()).rlike(f"(?<!{letter})(?:{'|'.join(rare)})(?!{letter})")
     hits = (
-        words.where(F.arrays_overlap("words", F.array(*map(F.lit, rare))))
+        docs.where(with_rare)
+        .select("doc_id", license_words().alias("words"))
         .select(
             "doc_id",
             F.size("words").alias("total"),
@@ -109,6 +128,8 @@ def find_license_blocks(
     # The block is compared from its first rare word only, so it is found once.
     return (
         hits.join(F.broadcast(table), "word")
+        .where(F.least(F.col("total"), length) >= F.col("needed"))
+        .where(F.size(F.array_intersect("ordered", "near")) >= F.col("needed"))
         .withColumn("start", F.explode(starts))
         .where("start >= first")
         .withColumn("block", block)

@@ -18,14 +18,20 @@ from pyspark.sql import functions as F
 from ..operators.ordering import running_total
 from ..session import materialize
 from ..sources.lookups import broadcast_if_small
-from .tables import whole_text, word_count
+from .tables import row_key, whole_text, word_count
 
 
 @dataclass(frozen=True)
 class MixRules:
-    """``weights`` repeat over the sources in code point order, a null source last."""
+    """``weights`` repeat over the sources in code point order, a null source last.
+
+    Longer documents are likelier to be taken: by up to ``length_tilt`` above the
+    average, and the shortest by as much below it; one of ``typical_size`` is average.
+    """
 
     weights: tuple[int, ...] = (1, 2, 3)
+    length_tilt: float = 0.15
+    typical_size: int = 200
     max_copies: int = 3
     fill_passes: int = 3
     seed: int = 17
@@ -76,7 +82,8 @@ def plan_mix(
     """Copies of each document in the mix: (doc_id, size, source_size, target, copies).
 
     ``size`` is the number of words by default.  ``preference`` (positive,
-    null counts as 1) makes some documents of a source likelier than others.
+    null counts as 1) makes some documents of a source likelier than others; by
+    default the longer ones are.
     A document without words takes no space: it gets the copies that are
     certain and is never drawn.  Equal ranks are taken in order of doc_id.
     """
@@ -84,8 +91,10 @@ def plan_mix(
         "doc_id",
         "source",
         (word_count(whole_text()) if size is None else size).alias("size"),
-        (F.lit(1.0) if preference is None else F.coalesce(preference.cast("double"), F.lit(1.0))).alias("preference"),
+        (F.lit(None) if preference is None else F.coalesce(preference, F.lit(1))).cast("double").alias("preference"),
     )
+    long = F.col("size") / (F.col("size") + rules.typical_size)
+    rows = rows.withColumn("preference", F.coalesce("preference", 1 + rules.length_tilt * (2 * long - 1)))
     rows = materialize(rows.withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))))
     liked = rows.groupBy("_source").agg(F.sum(F.col("preference") * F.col("size")).alias("_liked"))
     targets = source_targets(rows, rules)
@@ -129,7 +138,13 @@ def _draw(rows: DataFrame, max_copies: int) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
-    """The mixed corpus itself: each document as many times as planned, with its own columns."""
-    plan = plan_mix(docs, rules).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(plan.where("_copies > 0"), docs["doc_id"].eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_id", "_copies", "_copy")
+    """The mixed corpus itself: each document as many times as planned, with its own columns.
+
+    Different texts with the same doc_id are planned apart; rows that repeat a
+    whole document are each taken as often as the luckiest of them.
+    """
+    keyed = docs.select(row_key().alias("key"), F.struct(*docs.columns).alias("doc"))
+    plan = plan_mix(docs.select(row_key().alias("doc_id"), "source", "text"), rules)
+    plan = plan.where("copies > 0").groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").alias("copies"))
+    copy = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy")
+    return keyed.join(plan, "key").select("doc", copy).select("doc.*")

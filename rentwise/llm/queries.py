@@ -53,8 +53,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licenses that each document cites or quotes, and where the citations stand."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", row_key().alias("row"))
-    blocks = licenses.find_license_blocks(documents.select(F.col("row").alias("doc_id"), "text"))
+    documents = read_table(spark, data_dir, "documents").select(row_key().alias("doc_id"), "text")
+    words = licenses.word_statistics(documents)
+    blocks = licenses.find_license_blocks(documents, statistics=words)
     # Repeated rows find the same blocks again.
     blocks = blocks.withColumnRenamed("doc_id", "row").dropDuplicates(["row", "label", "exact", "first_word"])
     cited = F.col("exact")
@@ -70,7 +71,7 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("label")).alias("labels"),
         F.max("containment").alias("score"),
     )
-    words = documents.select("row", "doc_id", F.size(licenses.license_words()).cast("long").alias("n_words"))
+    words = words.select(F.col("doc_id").alias("row"), "doc_id.doc_id", "n_words")
     return words.join(found, "row", "left").drop("row").na.fill({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 

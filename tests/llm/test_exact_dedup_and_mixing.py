@@ -72,3 +72,26 @@ def test_mixed_corpus_repeats_rows_with_their_columns(spark):
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_groups(empty).count() == plan_mix(empty).count() == 0
+
+
+def test_columns_with_clashing_names_are_kept(spark):
+    docs = documents(spark, ["a b c", "A b c", "d e", None])
+    for name in ("_copies", "_digest", "_id", "_doc", "copies", "key", "doc", "_text"):
+        docs = docs.withColumn(name, F.lit("kept"))
+    for result in (mix_documents(docs), drop_exact_copies(docs)):
+        assert result.columns == docs.columns and {r["_digest"] for r in result.collect()} == {"kept"}
+
+
+def test_texts_that_share_an_id_are_planned_apart(spark):
+    rows = [(1 + k // 2, f"one two {k}", "en", "ab"[k % 2], 1) for k in range(400)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    # Sources a and b have equal sizes and weights 1 and 2, so a gives two thirds of its words.
+    taken = Counter(r.source for r in mix_documents(docs).collect())
+    assert taken["a"] == pytest.approx(400 / 3, abs=2) and taken["b"] == pytest.approx(800 / 3, abs=2)
+
+
+def test_longer_documents_are_likelier_by_default(spark):
+    docs = documents(spark, ["w " * (10 if k % 2 else 2_000) for k in range(2_000)], ["a", "b", "b", "a"])
+    plan = plan_mix(docs, MixRules(length_tilt=0.5))
+    copies = {r.size: r.n for r in plan.groupBy("size").agg(F.avg("copies").alias("n")).collect()}
+    assert copies[2_000] > 1.5 * copies[10]
