@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .tables import sample_of_each
 from .wordhash import ALPHANUMERIC, mix, stem_hashes, text_slices
 
@@ -92,11 +93,13 @@ def fit_toxicity(labelled: DataFrame, rules: ToxicityRules = ToxicityRules()) ->
     Without labelled rows every score is 0.5.
     """
     rows = labelled.where(F.col("label").isNotNull()).select("doc_id", "text", F.col("label").cast("double"))
-    order = F.xxhash64("doc_id", F.lit("order"))
-    sample = sample_of_each(rows, ["doc_id", "text"], "label", rules.max_training_rows).select(order.alias("place"), "text", "label")
-
-    all_rows, sampled = ({r.label: r["count"] for r in table.groupBy("label").count().collect()} for table in (rows, sample))
+    # The sample is drawn from ids and labels alone, so only its texts are joined and moved.
+    known = rows.select("doc_id", "label")
+    chosen = materialize(sample_of_each(known, ["doc_id"], "label", rules.max_training_rows))
+    all_rows, sampled = ({r.label: r["count"] for r in table.groupBy("label").count().collect()} for table in (known, chosen))
     stands_for = {label: all_rows[label] / count for label, count in sampled.items()}
+    order = F.xxhash64("doc_id", F.lit("order"))
+    sample = rows.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").select(order.alias("place"), "text", "label")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = []
