@@ -129,3 +129,13 @@ def test_cleaning_audit_adds_up(spark):
     assert [s["rows_out"] for s in steps] == [6, 4, 4, 4, 3]
     assert steps[0]["out_of_band"] == 2 and steps[0]["removed"] == 3
     assert steps[2]["imputed"] == 1 and steps[3]["imputed"] == 1 and steps[3]["fill_value"] == 3.0
+
+
+def test_rent_by_tier_and_bedrooms_worked_by_hand(spark):
+    flats = [("A", 2, 30000, 50.0), ("A", 2, 40001, 61.5), ("B", 2, 20000, None), ("B", None, 9000, 20.0),
+             ("C", 1, 7000, 30.0), (None, 2, 1, 1.0)]
+    listings = spark.createDataFrame(flats, "locality string, bhk int, price bigint, rent_per_sqft double")
+    tiers = spark.createDataFrame([("A", "Premium"), ("B", "Premium"), ("C", None)], "locality string, tier string")
+    rows = [tuple(r) for r in analysis.rent_by_tier_and_bedrooms(listings, tiers).collect()]
+    # (50.0 + 61.5) / 2 = 55.75; a flat without a unit price still counts for the rent.
+    assert rows == [("Premium", None, 1, 9000.0, 20.0), ("Premium", 2, 3, 30000.0, 55.8)]

@@ -14,12 +14,13 @@ def one_col(spark, values, fn):
 
 
 def test_price_rule(spark):
-    vals = ["₹45,000", "45k", "1.5 Lakh", "2 Cr", "", "1.2L", "Rs. 45000", "0.9 Lakh", "45000.", "56k", "0.45 Cr", None]
+    vals = ["₹45,000", "45k", "1.5 Lakh", "2 Cr", "", "1.2L", "Rs. 45000", "0.9 Lakh", "45000.", "56k", "0.45 Cr", None, "1.2.3",
+            "2.3 Lakh"]
     got = one_col(spark, vals, lambda c: text.parse_price(c))
     assert got == [
         (45000, "per_month"), (45000, "per_month"), (150000, "per_month"), (20000000, "total"), (None, "per_month"),
-        (1, "per_month"), (None, "per_month"), (90000, "per_month"), (None, "per_month"), (56000, "per_month"),
-        (4500000, "total"), (None, None),
+        (1, "per_month"), (None, "per_month"), (90000, "per_month"), (45000, "per_month"), (56000, "per_month"),
+        (4500000, "total"), (None, "per_month"), (None, "per_month"), (229999, "per_month"),
     ]
 
 
@@ -28,8 +29,11 @@ def test_bedroom_area_floor_furnishing_rules(spark):
     assert [r[0] for r in bhk] == [3, 2, None, None, 5, None]
     area = one_col(spark, ["1,250 Sq.Ft.", "800 square feet", "90 sqm", "650.5 sqft", "1014 SQFT"], lambda c: [text.parse_area(c)])
     assert [r[0] for r in area] == [1250.0, 800.0, None, 5.0, 1014.0]
-    floors = one_col(spark, ["4 of 12", "7th floor", "ground floor", "24/7", "3rd Floor"], lambda c: list(text.parse_floor(c)))
-    assert floors == [(4, 12), (7, None), (None, None), (24, 7), (3, None)]
+    floors = one_col(spark, ["4 of 12", "7th floor", "ground floor", "24/7", "3rd Floor", "9 of many, 2 of 5", "1 of", None],
+                     lambda c: list(text.parse_floor(c)))
+    assert floors == [(4, 12), (7, None), (None, None), (24, 7), (3, None), (2, 5), (None, None), (None, None)]
+    storeys = one_col(spark, ["3 flats, 39-story tower", "a 10-Storey block", "12 storey", None], lambda c: [text.parse_storeys(c)])
+    assert [r[0] for r in storeys] == [39, 10, None, None]
     furn = one_col(spark, ["Semi Furnished", "UNFURNISHED", "fully furnished", "bare", None], lambda c: [text.furnish_label(c)])
     assert [r[0] for r in furn] == ["semi-furnished", "unfurnished", "furnished", None, None]
 
