@@ -31,8 +31,7 @@ def tokenizer_path() -> str:
 def fitted_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The model learned from the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return toxicity.fit_toxicity(documents.where(~is_held_out(F.col("doc_id"))).join(labels, "doc_id"))
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels.where(~is_held_out(F.col("doc_id"))))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

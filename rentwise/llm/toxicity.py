@@ -84,22 +84,22 @@ def _ftrl(examples: list[tuple[np.ndarray, float, float]], rules: ToxicityRules)
     return learned[:-1], float(learned[-1])
 
 
-def fit_toxicity(labelled: DataFrame, rules: ToxicityRules = ToxicityRules()) -> ToxicityModel:
-    """Learn from ``labelled`` (doc_id, text, label 0/1); rows without a label are ignored.
-
-    One task fits the weights on at most about ``max_training_rows`` rows; only
-    the non-zero weights come back.  The sample holds a rare label more often
-    than the table does, so each row counts for as many rows as it stands for.
-    Without labelled rows every score is 0.5.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rules: ToxicityRules = ToxicityRules()) -> ToxicityModel:
+    """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, label 0/1) marks.
+
+    Missing labels are ignored, and an id labelled more than once has its
+    highest label.  One task fits the weights on at most about
+    ``max_training_rows`` rows; only the non-zero weights come back.  The sample
+    holds a rare label more often than the table does, so each row counts for as
+    many rows as it stands for.  Without labelled rows every score is 0.5.
     """
-    rows = labelled.where(F.col("label").isNotNull()).select("doc_id", "text", F.col("label").cast("double"))
-    # The sample is drawn from ids and labels alone, so only its texts are joined and moved.
-    known = rows.select("doc_id", "label")
+    # The sample is drawn from ids and labels alone and is small, so no text but its own is moved.
+    known = labels.where(F.col("label").isNotNull()).groupBy("doc_id").agg(F.max("label").cast("double").alias("label"))
     chosen = materialize(sample_of_each(known, ["doc_id"], "label", rules.max_training_rows))
     all_rows, sampled = ({r.label: r["count"] for r in table.groupBy("label").count().collect()} for table in (known, chosen))
     stands_for = {label: all_rows[label] / count for label, count in sampled.items()}
     order = F.xxhash64("doc_id", F.lit("order"))
-    sample = rows.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").select(order.alias("place"), "text", "label")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(order.alias("place"), "text", "label")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = []

@@ -26,13 +26,13 @@ def test_toxicity_of_odd_texts(spark):
     # Invented training texts with one marked word.
     texts = [f"a b {'zork' if k % 2 else 'fine'} c{k}" for k in range(200)]
     labelled = documents(spark, texts).withColumn("label", F.when(F.col("doc_id") % 2 == 0, 1).otherwise(0))
-    model = fit_toxicity(labelled)
+    model = fit_toxicity(labelled, labelled)
     docs = documents(spark, ["you zork", "all fine", None, "", "fine " * 50_000])
     scores = [r.s for r in docs.orderBy("doc_id").select(toxicity_score(F.col("text"), model).alias("s")).collect()]
     assert scores[0] > 0.5 > scores[1] and scores[2] == scores[3] and all(0 <= s <= 1 for s in scores)
     kept = drop_toxic(docs, model, threshold=max(0.5, scores[2] + 0.01))
     assert kept.columns == docs.columns and 1 not in [r.doc_id for r in kept.collect()]
-    untrained = fit_toxicity(labelled.limit(0))
+    untrained = fit_toxicity(labelled, labelled.limit(0))
     assert docs.select(toxicity_score(F.col("text"), untrained).alias("s")).first().s == 0.5
 
 
@@ -124,7 +124,7 @@ def test_rare_toxic_rows_are_learned_from_a_bounded_sample(spark):
     words = [f"w{k}" for k in range(300)]
     rows = [(k, " ".join(rng.choices(words, k=20) + (["zork", "vile", "zork"] if k % 500 == 0 else [])), float(k % 500 == 0)) for k in range(10_000)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, label double")
-    model = fit_toxicity(labelled, ToxicityRules(max_training_rows=600))
+    model = fit_toxicity(labelled, labelled, ToxicityRules(max_training_rows=600))
     new = documents(spark, [" ".join(rng.choices(words, k=20) + end) for end in (["zork", "vile", "zork"], [])])
     toxic, clean = [r.s for r in new.orderBy("doc_id").select(toxicity_score(F.col("text"), model).alias("s")).collect()]
     assert toxic > 0.5 and clean < 0.1
