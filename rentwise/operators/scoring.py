@@ -9,6 +9,7 @@ from ..config import DEFAULT, Settings
 from ..functions.numeric import round_half_even
 from ..functions.text import tidy_furnishing, tidy_locality
 from ..sources.lookups import broadcast_if_small
+from .cleaning import inferred_bhk
 from .model import fit_from_model_table
 from .pricing import verdict
 from .spatial import nearest_station_km
@@ -25,7 +26,8 @@ def score_listings(
 
     Features are built as for training: labels tidied, log area, the floor
     flag and the station distance; the locality's median rent per sq ft
-    stands in for the leave-one-out median; every remaining gap takes the
+    stands in for the leave-one-out median; missing bedrooms are inferred from
+    the area as in cleaning; every remaining gap takes the
     model's saved fill, and an unknown category level adds nothing.  The
     model table is small (one row per feature), so it becomes literals in
     one column expression.
@@ -44,7 +46,7 @@ def score_listings(
     df = df.join(tiers, "locality", "left")
     raw = {
         "log_area": F.log1p(F.col("area_sqft")),
-        "bhk": F.col("bhk").cast("double"),
+        "bhk": F.coalesce("bhk", inferred_bhk(F.col("area_sqft"), settings.cleaning)).cast("double"),
         "floor": F.col("floor").cast("double"),
         "floor_missing": F.col("floor").isNull().cast("double"),
         "metro_km": F.col("metro_km").cast("double"),

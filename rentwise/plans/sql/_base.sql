@@ -118,8 +118,8 @@ ward_match AS (
 ),
 wards AS (
   SELECT m.pos, m.city_slug, m.code, coalesce(r.risk, 'medium') AS flood_risk, lv.color AS flood_color,
-         lv.label AS flood_label, CASE WHEN r.priority IS NULL THEN m.code ELSE r.label END AS ward_label,
-         CASE WHEN r.priority IS NULL THEN '' ELSE r.notes END AS flood_notes, m.geometry
+         lv.label AS flood_label, coalesce(r.label, m.code) AS ward_label,
+         coalesce(r.notes, '') AS flood_notes, m.geometry
   FROM ward_match m LEFT JOIN ward_risk r ON r.priority = m.match_priority
   LEFT JOIN risk_levels lv ON lv.risk = coalesce(r.risk, 'medium')
 )
