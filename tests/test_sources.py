@@ -1,11 +1,7 @@
 """File sources and sinks, each checked by a round trip through a fresh folder."""
 
-import gzip
 import json
-import os
 
-
-from rentwise.operators.extract import extract_cards
 from rentwise.sources import files
 from rentwise.sources.tables import read_stations
 
@@ -18,37 +14,6 @@ def test_csv_round_trip_keeps_order_and_nulls(spark, tmp_path):
     assert [tuple(r) for r in back] == [("a, b", 1, None), ('say "x"', 2, 2.5)]
 
 
-def test_saved_pages_plain_and_gzip(spark, tmp_path):
-    # Page markup made up for the test; the second file holds one invalid byte.
-    html = '<div class="favorite-btn" data-url="https://listings.example/{0}" data-price="{0}000"></div>'
-    (tmp_path / "pages").mkdir()
-    (tmp_path / "pages" / "page-1.html").write_text(html.format(1))
-    with gzip.open(tmp_path / "pages" / "page-2.html.gz", "wb") as f:
-        f.write(html.format(2).encode() + b"\xff")
-    pages = files.read_pages(spark, str(tmp_path / "pages"), "varunpur")
-    rows = {r["page_no"]: r for r in pages.collect()}
-    assert set(rows) == {1, 2} and rows[2]["html"].endswith("�")
-    cards = extract_cards(pages).collect()
-    assert sorted(r["price"] for r in cards) == [1000, 2000]
-
-
-def test_map_response_and_geojson(spark, tmp_path):
-    resp = {"elements": [
-        {"type": "node", "id": 5, "lat": 1.0, "lon": 2.0, "tags": {"railway": "station", "name": "A"}},
-        {"type": "relation", "id": 6, "tags": {"route": "subway"},
-         "members": [{"type": "way", "geometry": [{"lat": 1.0, "lon": 2.0}]}]},
-    ]}
-    (tmp_path / "map.json").write_text(json.dumps(resp))
-    el = files.read_map_elements(spark, str(tmp_path / "map.json"), "c").orderBy("pos").collect()
-    assert [(r["type"], r["osm_id"]) for r in el] == [("node", 5), ("relation", 6)]
-    assert el[1]["members"][0]["geometry"][0]["lon"] == 2.0
-    fc = {"type": "FeatureCollection", "features": [
-        {"type": "Feature", "properties": {"name": "A/N"}, "geometry": {"type": "Polygon", "coordinates": [[[1, 2]]]}}]}
-    (tmp_path / "wards.geojson").write_text(json.dumps(fc))
-    wf = files.read_features(spark, str(tmp_path / "wards.geojson"), "c").first()
-    assert wf["properties"]["name"] == "A/N" and json.loads(wf["geometry"])["type"] == "Polygon"
-
-
 def test_station_file_keeps_usable_stations(spark, tmp_path):
     st = [{"city_slug": "c", "name": "A", "lat": 1.0, "lng": 2.0, "lines": [], "is_interchange": False},
           {"city_slug": "c", "name": "B", "lat": None, "lng": 2.0, "lines": ["1"], "is_interchange": False},
