@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+from ..sources.lookups import broadcast_if_small
 
 
 def histogram(df: DataFrame, col: str, bins: int, series: str | None = None) -> DataFrame:
@@ -86,33 +88,25 @@ def density_curve(df: DataFrame, col: str, points: int = 200, hist_bins: int = 3
 def box_stats(df: DataFrame, by: str, col: str) -> DataFrame:
     """Quartiles (linear interpolation), 1.5 IQR whiskers and outlier counts per group.
 
-    Quartiles come from Spark's exact ``percentile`` aggregate, whose buffer
-    holds one counter per distinct value and merges on the map side; the
-    whiskers and outliers are a second pass joined to the per-group figures.
+    Rows are counted once per group and value, which spreads a large group
+    over many tasks.  The quartiles, whiskers and outliers all follow from
+    these counts.  A null group is left out.
     """
-    vals = df.select(by, F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    qs = vals.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    ).select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    qs = qs.withColumn("iqr", F.col("q3") - F.col("q1"))
-    j = vals.join(qs, by)
-    lo_fence = F.col("q1") - 1.5 * F.col("iqr")
-    hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    whisk = j.groupBy(by).agg(
-        F.min(F.when(F.col("v") >= lo_fence, F.col("v"))).alias("whisker_lo"),
-        F.max(F.when(F.col("v") <= hi_fence, F.col("v"))).alias("whisker_hi"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    inside = j.join(whisk, by).groupBy(by).agg(
-        F.count_if((F.col("v") >= F.col("whisker_lo")) & (F.col("v") <= F.col("whisker_hi"))).alias("_in")
-    )
+    counts = df.select(by, F.col(col).cast("double").alias("v")).dropna().groupBy(by, "v").agg(F.count(F.lit(1)).alias("k"))
+    counts = materialize(counts)
+    quartiles = counts.groupBy(by).agg(F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("k")).alias("q"))
+    q1, q3 = F.col("q")[0], F.col("q")[2]
+    reach = 1.5 * (q3 - q1)
+    inside = F.col("v").between(q1 - reach, q3 + reach)
     return (
-        qs.join(whisk, by)
-        .join(inside, by)
-        .select(
-            by, F.col("n").cast("bigint"), "q1", "median", "q3", "whisker_lo", "whisker_hi",
-            (F.col("n") - F.col("_in")).cast("bigint").alias("n_outliers"),
+        counts.join(broadcast_if_small(quartiles), by)
+        .groupBy(by)
+        .agg(
+            F.sum("k").alias("n"),
+            *[F.first(F.col("q")[i]).alias(name) for i, name in enumerate(("q1", "median", "q3"))],
+            F.min(F.when(inside, F.col("v"))).alias("whisker_lo"),
+            F.max(F.when(inside, F.col("v"))).alias("whisker_hi"),
+            F.sum(F.when(inside, 0).otherwise(F.col("k"))).alias("n_outliers"),
         )
         .orderBy(by)
     )
