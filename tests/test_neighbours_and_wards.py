@@ -7,6 +7,7 @@ import random
 import pytest
 
 from rentwise.config import ScaleLimits
+from rentwise.operators import neighbours
 from rentwise.operators.comparables import comparables
 from rentwise.operators.neighbours import nearest_neighbours
 from rentwise.operators.spatial import nearest_station_km
@@ -101,3 +102,20 @@ def test_listings_are_placed_by_boundary(spark):
     assert {r["url"]: r["ward_pos"] for r in got} == {u: w for u, (_, _, w) in listings.items()}
     both = next(r for r in got if r["url"] == "both")
     assert (both["ward_code"], both["zone"], both["flood_risk"]) == ("SMALL", None, "high")
+
+
+def test_crowded_places_are_compared_with_few_others(spark, monkeypatch):
+    rng = random.Random(7)
+    flats = [(19.0 + rng.uniform(0, 0.002), 72.9 + rng.uniform(0, 0.002), n) for n in range(3000)]
+    compared = []
+
+    def counted(*args):
+        pairs = search(*args)
+        compared.append(pairs.count())
+        return pairs
+
+    search = neighbours._candidates_in
+    monkeypatch.setattr(neighbours, "_candidates_in", counted)
+    crowd = spark.createDataFrame(flats, "lat double, lng double, item int")
+    assert nearest_neighbours(crowd.filter("item < 100"), crowd, 3).count() == 300
+    assert sum(compared) < 100 * 150  # all lie within 250 m
