@@ -7,7 +7,7 @@ import random
 import pytest
 
 from rentwise.config import ScaleLimits
-from rentwise.operators import neighbours
+from rentwise.operators import neighbours, ward_places
 from rentwise.operators.comparables import comparables
 from rentwise.operators.neighbours import nearest_neighbours
 from rentwise.operators.spatial import nearest_station_km
@@ -119,3 +119,21 @@ def test_crowded_places_are_compared_with_few_others(spark, monkeypatch):
     crowd = spark.createDataFrame(flats, "lat double, lng double, item int")
     assert nearest_neighbours(crowd.filter("item < 100"), crowd, 3).count() == 300
     assert sum(compared) < 100 * 150  # all lie within 250 m
+
+
+def test_overlapping_wards_leave_few_to_compare(spark):
+    rng = random.Random(8)
+    corners = [(rng.uniform(0, 1), rng.uniform(0, 1)) for _ in range(150)]
+    shapes = [[[x, y], [x + 1, y + 0.1], [x + 0.9, y + 1], [x, y]] for x, y in corners]
+    wards = [(n, "W", "Z", "low", json.dumps({"type": "Polygon", "coordinates": [s]})) for n, s in enumerate(shapes)]
+    spots = [(f"u{i}", rng.uniform(0, 2), rng.uniform(0, 2)) for i in range(300)]
+    table = spark.createDataFrame(wards, "pos bigint, code string, zone string, flood_risk string, geometry string")
+    got = {r["url"]: r["ward_pos"] for r in place_in_wards(spark.createDataFrame(spots, "url string, lat double, lng double"), table).collect()}
+
+    def holds(shape, x, y):
+        edges = zip(shape, shape[1:])
+        return sum((b > y) != (d > y) and x < a + (y - b) * (c - a) / (d - b) for (a, b), (c, d) in edges) % 2 == 1
+
+    assert got == {u: next((n for n, s in enumerate(shapes) if holds(s, lng, lat)), None) for u, lat, lng in spots}
+    cells = ward_places._ward_cells(table.select("pos", ward_places.ward_edges(table["geometry"]).alias("edges")))
+    assert max(r["count"] for r in cells.groupBy("level", "cx", "cy").count().collect()) <= ward_places.CROWDED
