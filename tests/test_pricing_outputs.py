@@ -11,6 +11,8 @@ from rentwise.operators import pricing
 from rentwise.plans.market import Market
 from rentwise.plans.modeling import ModelRun
 
+from .builders import raw_rows, stations
+
 
 @pytest.fixture(scope="module")
 def run(spark, data_root):
@@ -112,3 +114,16 @@ def test_scoring_uses_the_stored_model(spark, data_root, tmp_path):
         assert {r["fair_rent"] for r in fair} <= {None, 22025}  # e ** 10 - 1
     finally:
         spark.conf.unset(OUTPUT_KEY)
+
+
+def test_scoring_without_a_stored_model_cleans_once(spark, tmp_path, monkeypatch):
+    from rentwise.operators import cleaning
+    from rentwise.plans import queries
+
+    flats = [{"price": 30000 + 700 * i, "area_sqft": 600.0 + 13 * (i % 7), "bhk": 1 + i % 3, "lat": 18.5 + i / 1000} for i in range(30)]
+    raw_rows(spark, flats).write.parquet(str(tmp_path / "raw_listings.parquet"))
+    stations(spark, [(18.5, 73.5), (18.6, 73.4)]).write.parquet(str(tmp_path / "metro_stations.parquet"))
+    clean, runs = cleaning.clean_listings, []
+    monkeypatch.setattr(cleaning, "clean_listings", lambda *args: runs.append(1) or clean(*args))
+    assert queries.score_new_listings(spark, str(tmp_path)).count() == 30
+    assert len(runs) == 1
