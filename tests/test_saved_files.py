@@ -147,3 +147,11 @@ def test_csv_records_are_accepted_or_set_aside(spark, tmp_path):
     }
     assert aside[4]["record"] == "4,x,2 BHK,1e5,true" and aside[9]["record"] == "9,long,1,1,True,more"
     assert aside[8]["reason"] == "wrong number of fields" and aside[5]["reason"] == "unreadable: n, v"
+
+
+def test_large_tables_are_written_as_several_csv_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "CSV_RECORDS", 10)
+    files.write_table(spark.range(25).coalesce(1), str(tmp_path / "numbers"))
+    written = sorted((tmp_path / "numbers").glob("*.csv"))
+    assert [len(f.read_text().splitlines()) for f in written] == [11, 11, 6]  # with a header each
+    assert sorted(r["id"] for r in files.read_csv(spark, str(tmp_path / "numbers"), "id bigint").collect()) == list(range(25))
