@@ -7,6 +7,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from rentwise.operators.extract import extract_cards
@@ -155,3 +156,14 @@ def test_large_tables_are_written_as_several_csv_files(spark, tmp_path, monkeypa
     written = sorted((tmp_path / "numbers").glob("*.csv"))
     assert [len(f.read_text().splitlines()) for f in written] == [11, 11, 6]  # with a header each
     assert sorted(r["id"] for r in files.read_csv(spark, str(tmp_path / "numbers"), "id bigint").collect()) == list(range(25))
+
+
+def test_a_new_folder_is_read_as_a_whole(spark, tmp_path, monkeypatch):
+    (tmp_path / "saved").mkdir()
+    for i in range(9):
+        (tmp_path / "saved" / f"varunpur_{i}_20260102T030405000006_{i}.html").write_text(f"page {i}")
+    text, given = DataFrameReader.text, []
+    monkeypatch.setattr(DataFrameReader, "text", lambda self, paths, **options: given.extend(paths) or text(self, paths, **options))
+    pages = ingest_pages(spark, str(tmp_path / "saved"), str(tmp_path / "pages")).collect()
+    assert {r["page_id"]: r["html"] for r in pages} == {i: f"page {i}" for i in range(9)}
+    assert len(given) == 1
