@@ -4,13 +4,15 @@ import json
 import math
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from rentwise.config import ScaleLimits
 from rentwise.operators import neighbours, ward_places
 from rentwise.operators.comparables import comparables
 from rentwise.operators.neighbours import nearest_neighbours
-from rentwise.operators.spatial import nearest_station_km
+from rentwise.operators.spatial import _vectorised_nearest, nearest_station_km
 from rentwise.operators.ward_places import place_in_wards
 
 from .builders import stations
@@ -137,3 +139,21 @@ def test_overlapping_wards_leave_few_to_compare(spark):
     assert got == {u: next((n for n, s in enumerate(shapes) if holds(s, lng, lat)), None) for u, lat, lng in spots}
     cells = ward_places._ward_cells(table.select("pos", ward_places.ward_edges(table["geometry"]).alias("edges")))
     assert max(r["count"] for r in cells.groupBy("level", "cx", "cy").count().collect()) <= ward_places.CROWDED
+
+
+def test_far_stations_are_left_out_before_distances(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    towns = np.array([[10.0, 20.0], [40.0, -70.0], [-89.9, 179.9]])
+    stations = towns[rng.integers(0, 3, 900)] + rng.uniform(-0.1, 0.1, (900, 2))
+    points = towns[rng.integers(0, 3, 6000)] + rng.uniform(-0.1, 0.1, (6000, 2))
+    kernel = _vectorised_nearest(stations[:, 0], stations[:, 1]).func
+    compared = []
+    real = np.nonzero
+    monkeypatch.setattr(np, "nonzero", lambda x: compared.append(x.size) or real(x))
+    got = kernel(pd.Series(points[:, 0]), pd.Series(points[:, 1]))
+    monkeypatch.undo()
+    phi, lam = np.radians(points).T[:, :, None]
+    s_phi, s_lam = np.radians(stations).T[:, None, :]
+    a = np.sin((s_phi - phi) / 2) ** 2 + np.cos(phi) * np.cos(s_phi) * np.sin((s_lam - lam) / 2) ** 2
+    assert np.allclose(got, (2 * 6371.0 * np.arcsin(np.sqrt(a))).min(axis=1), rtol=1e-9, atol=1e-9)
+    assert sum(compared) < 0.5 * len(points) * len(stations)
