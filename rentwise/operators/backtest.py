@@ -11,9 +11,9 @@ from ..config import DEFAULT, Settings
 from ..functions.dates import utc_month
 from ..session import materialize
 from ..sources.lookups import broadcast_if_small
-from .features import leave_one_out_median
+from .features import median_of_others, middle_values
 from .localities import assign_tiers, locality_profile
-from .medians import exact_medians
+from .medians import exact_medians, regrouped
 from .model import cell_sums, predict_by_fold, solve
 from .pricing import fold_metrics
 
@@ -39,8 +39,9 @@ def monthly_backtest(clean: DataFrame, settings: Settings = DEFAULT) -> DataFram
     Localities, tiers, leave-one-out medians, fill values and the fit are
     made anew for every month from its own training rows.  All months are
     worked on together: a listing is repeated for every later month, numbered
-    ``fold``.  The first month has nothing to learn from and is left out.  A
-    number that no training row has counts as 0.
+    ``fold``.  Medians need only counts of equal values, which are taken before
+    anything is repeated.  The first month has nothing to learn from and is
+    left out.  A number that no training row has counts as 0.
     """
     spark, numeric = clean.sparkSession, settings.model.numeric_features
     rows = clean.select(
@@ -51,14 +52,15 @@ def monthly_backtest(clean: DataFrame, settings: Settings = DEFAULT) -> DataFram
     if len(months) < 2:
         return spark.createDataFrame([], RESULT)
 
-    later = F.filter(F.array(*map(F.lit, months)), lambda m: m > F.col("_seen"))
-    train = rows.withColumnRenamed("fold", "_seen").withColumn("fold", F.explode(later))
-    localities = assign_tiers(locality_profile(train, ("fold",)), settings.tiers, ("fold",))
-    localities = broadcast_if_small(materialize(localities.select("fold", "locality", "tier", "median_rent_per_sqft")))
+    later = {"fold": F.filter(F.array(*map(F.lit, months)), lambda m: m > F.col("fold"))}
+    keys = ["fold", "locality"]
+    localities = assign_tiers(locality_profile(rows, ("fold",), later), settings.tiers, ("fold",))
+    middle = middle_values(rows, keys, "rent_per_sqft", later)
+    localities = materialize(localities.select(*keys, "tier", "median_rent_per_sqft").join(middle, keys, "left"))
+    localities = broadcast_if_small(localities)
 
-    place = F.when(F.col("locality").isNotNull(), F.struct("fold", "locality"))
-    others = leave_one_out_median(train.withColumn("_place", place), "_place")
-    known = materialize(_model_rows(others.join(localities, ["fold", "locality"], "left"), F.col("median_rps_loo"), settings))
+    others = median_of_others(regrouped(rows, later), localities, keys, "rent_per_sqft", "median_rps_loo")
+    known = materialize(_model_rows(others, F.col("median_rps_loo"), settings))
     fills = F.broadcast(  # one row per month
         materialize(exact_medians(known, ["fold"], numeric)).select("fold", *[F.col(c).alias(f"_{c}") for c in numeric])
     )

@@ -6,8 +6,11 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rentwise.operators.backtest import monthly_backtest
+from rentwise.operators.features import middle_values
+from rentwise.operators.medians import exact_medians
 
 SCHEMA = (
     "url string, scraped_at timestamp, locality string, price bigint, rent_per_sqft double, area_sqft double, bhk int, "
@@ -72,3 +75,18 @@ def test_one_listing_is_enough_to_learn_from(spark):
     assert (row["n_train"], row["n_test"], row["r2_log"]) == (1, 1, None)
     assert row["mae_rupees"] == pytest.approx(abs(first[3] - second[3]))
     assert monthly_backtest(table.filter("url = 'u0'")).collect() == []
+
+
+def test_values_are_counted_before_listings_are_repeated(spark):
+    rows = [(m, place, float(v)) for m in range(4) for place in "AB" for v in range(m + 2)]
+    table = spark.createDataFrame(rows, "fold int, place string, value double")
+    later = {"fold": F.filter(F.array(*map(F.lit, range(4))), lambda m: m > F.col("fold"))}
+    got = exact_medians(table, ["fold", "place"], ["value"], later).collect()
+    known = {(m, p): [v for seen, place, v in rows if seen < m and place == p] for m in range(1, 4) for p in "AB"}
+    assert {(r["fold"], r["place"]): (r["value"], r["n_value"]) for r in got} == {
+        k: (statistics.median(v), len(v)) for k, v in known.items()
+    }
+    middle = {(r["fold"], r["place"]): tuple(r)[2:] for r in middle_values(table, ["fold", "place"], "value", later).collect()}
+    for k, v in known.items():
+        ordered = [None, *sorted(v), None, None]
+        assert middle[k] == (len(v), *ordered[len(v) // 2 : len(v) // 2 + 3])

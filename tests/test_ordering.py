@@ -52,3 +52,12 @@ def test_leave_one_out_median_brute_force(spark):
             others = vals[:j] + vals[j + 1:]
             want = float(pd.Series(others).median()) if others else None
             assert got[i] == want, (key, i)
+
+
+def test_leave_one_out_median_leaves_the_rows_where_they_are(spark, capsys):
+    from rentwise.operators.features import leave_one_out_median
+
+    rows = [(i, "ab"[i % 2], float(i % 5)) for i in range(40)]
+    leave_one_out_median(spark.createDataFrame(rows, "id int, locality string, rent_per_sqft double")).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
