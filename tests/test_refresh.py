@@ -8,6 +8,8 @@ from rentwise.plans import jobs
 from rentwise.plans.market import Market
 from rentwise.plans.refresh import end_to_end_refresh
 
+from .builders import raw_rows, stations
+
 
 def test_refresh_resumes_after_failure(spark, data_root, tmp_path, monkeypatch):
     out = str(tmp_path / "refresh")
@@ -29,3 +31,10 @@ def test_refresh_resumes_after_failure(spark, data_root, tmp_path, monkeypatch):
     again = end_to_end_refresh(Market(spark, os.path.join(data_root, "sf0.001")), out).collect()
     assert {r["status"] for r in again} == {"reused"}
     assert {r["table_name"]: r["n_rows"] for r in again} == rows
+
+
+def test_cleaned_listings_are_written_without_a_checkpoint_before(spark, tmp_path):
+    market = Market(spark, "").use(raw=raw_rows(spark, [{}, {"price": 10}, {}]), stations=stations(spark, [(18.5, 73.5)]))
+    written = jobs.run_cleaning(market, str(tmp_path))
+    assert [r["metro_km"] for r in written["listings"].collect()] == [0.0, 0.0]
+    assert "clean" not in vars(market)
